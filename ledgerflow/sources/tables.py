@@ -35,11 +35,16 @@ class Warehouse:
     account: DataFrame
     transactions: DataFrame
     balances: DataFrame
+    names: tuple = tuple(DEFAULT_TABLE_FILES.items())  # (role, stored table name) pairs
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, base_dir: str, files: dict | None = None) -> "Warehouse":
         names = {**DEFAULT_TABLE_FILES, **(files or {})}
-        return cls(**{k: read_parquet_table(spark, base_dir, v) for k, v in names.items()})
+        tables = {k: read_parquet_table(spark, base_dir, v) for k, v in names.items()}
+        return cls(**tables, names=tuple(names.items()))
+
+    def name_of(self, role: str) -> str:
+        return dict(self.names)[role]
 
     def tables(self) -> dict[str, DataFrame]:
         return {
