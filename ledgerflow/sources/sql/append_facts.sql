@@ -1,0 +1,2 @@
+-- Every fact row twice after two appends.
+SELECT * FROM wh_transactions UNION ALL SELECT * FROM wh_transactions

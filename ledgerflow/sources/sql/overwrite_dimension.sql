@@ -1,0 +1,2 @@
+-- The dimension after the overwrite holds exactly the new rows.
+SELECT * FROM wh_branch

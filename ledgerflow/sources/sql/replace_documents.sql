@@ -1,0 +1,2 @@
+-- The collection after the replace holds exactly the given documents.
+SELECT * FROM txn_docs
