@@ -54,3 +54,15 @@ class Warehouse:
             "transactions": self.transactions,
             "balances": self.balances,
         }
+
+
+def overwrite_dimension(df: DataFrame, target: str) -> DataFrame:
+    """Replace the table at ``target``, schema included; returns it read back."""
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def append_facts(df: DataFrame, target: str) -> DataFrame:
+    """Append rows to the table at ``target`` without deduplication; returns the whole table."""
+    df.write.mode("append").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
