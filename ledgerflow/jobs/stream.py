@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.session import scratch_path, use_utc
+from ledgerflow.session import scratch_path, spread, use_utc
 from ledgerflow.sources.commits import read_or_empty
 from ledgerflow.sources.tables import read_parquet_table
 from ledgerflow.streaming import decode as D
@@ -38,7 +38,7 @@ def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _batch(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_parquet_table(spark, base_dir, LINES)
+    return spread(read_parquet_table(spark, base_dir, LINES))
 
 
 def _distinct_events(spark: SparkSession, base_dir: str, keep=("file_path", "line_no"), raw_date=False) -> DataFrame:
@@ -64,7 +64,7 @@ def publish_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def archive_events(spark: SparkSession, base_dir: str) -> DataFrame:
     out = scratch_path(spark, "archive")
-    S.archive_events(_stream(spark, base_dir), out, out + "-checkpoint")
+    S.archive_events(_stream(spark, base_dir), out, out + "-checkpoint", writers_per_bucket=1)
     return S.read_archive(spark, out)
 
 

@@ -73,8 +73,14 @@ def warehouse_fact_load(
     ).select(*cols, F.array(F.lit("duplicate_id")).alias("broken_rules"))
     loaded_before = store.read_all(FACTS, facts.schema).select("transaction_id")
     new_rows = unique.join(loaded_before, "transaction_id", "left_anti").select(*cols)
+    # Range-partitioning on (date, account) makes each task write a contiguous
+    # run of date folders, sorted by account inside: few files, no hot task.
+    n = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = new_rows.repartitionByRange(n, "transaction_date_id", "account_id").sortWithinPartitions(
+        "transaction_date_id", "account_id"
+    )
     run = new_run_id()
-    store.write(FACTS, run, new_rows, partition_by=["transaction_date_id"])
+    store.write(FACTS, run, laid_out, partition_by=["transaction_date_id"])
     store.write(QUARANTINE, run, rejected.unionByName(duplicates))
     store.commit(run, [FACTS, QUARANTINE])
     return store.read_all(FACTS, facts.schema).select(*cols)

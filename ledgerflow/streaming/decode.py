@@ -49,11 +49,11 @@ def _decimal_text(col: Column) -> Column:
 def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``_j`` (parsed fields), ``_amount``, ``_date`` and ``reason`` (null when accepted)."""
     value = F.col(value_col)
-    keys = F.json_object_keys(value)
-    parsed = F.from_json(value, _PARSE_SCHEMA)
-    with_parts = lines.withColumns(
-        {"_keys": keys, "_j": parsed}
-    ).withColumns(
+    parts = F.struct(F.json_object_keys(value).alias("_keys"), F.from_json(value, _PARSE_SCHEMA).alias("_j"))
+    # Parsing happens once, inside a one-element generator: the optimizer
+    # cannot push the accept/reject filter below it, which would otherwise
+    # inline (and repeat) the JSON parsing in the filter condition.
+    with_parts = lines.select("*", F.inline(F.array(parts))).withColumns(
         {
             "_amount": _decimal_text(F.col("_j.amount")),
             "_date": parse_event_instant(F.col("_j.transaction_date")),

@@ -183,11 +183,22 @@ def publish_events(lines: DataFrame, servers: str, checkpoint: str, topic: str =
     return _finish(_trigger(writer, available_now, kw.get("interval")).start(), available_now)
 
 
-def archive_events(lines: DataFrame, path: str, checkpoint: str, minutes: int = 10, time_col: str = "arrived_at", **kw) -> StreamingQuery:
-    """Raw lines as plain text, one folder per ``minutes``-minute bucket of ``time_col``."""
+def archive_events(
+    lines: DataFrame, path: str, checkpoint: str, minutes: int = 10, time_col: str = "arrived_at",
+    writers_per_bucket: int = 8, **kw,
+) -> StreamingQuery:
+    """Raw lines as plain text, one folder per ``minutes``-minute bucket of ``time_col``.
+
+    Rows are shuffled on (bucket, salt) before writing, so each bucket of a
+    batch is written by at most ``writers_per_bucket`` tasks: few files per
+    folder, and a bucket holding most of a batch still spreads over several
+    tasks.
+    """
     bucket = F.date_format(archive_bucket(F.col(time_col), minutes), "yyyyMMdd'T'HHmm'Z'")
+    salt = F.pmod(F.xxhash64("file_path", "line_no"), F.lit(writers_per_bucket))
+    shaped = lines.select(F.col("value"), bucket.alias("bucket"), salt.alias("_salt"))
     return write_files(
-        lines.select(F.col("value"), bucket.alias("bucket")), path, checkpoint, fmt="text", partition_by=["bucket"], **kw
+        shaped.repartition("bucket", "_salt").drop("_salt"), path, checkpoint, fmt="text", partition_by=["bucket"], **kw
     )
 
 
