@@ -101,7 +101,8 @@ def threshold_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     fired = read_or_empty(spark, alerts, full).drop("batch_id")
     # Each window fires once; its reported figures are the latest ones.
     latest = S.latest_rows(spark, out, ["window_start", "currency"], _VOLUME_SCHEMA)
-    return latest.join(fired.select("window_start", "currency"), ["window_start", "currency"], "left_semi")
+    fired_keys = fired.select("window_start", "currency")
+    return latest.join(fired_keys, ["window_start", "currency"], "left_semi").select(*_VOLUME_SCHEMA.names)
 
 
 def status_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
