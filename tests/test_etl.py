@@ -126,3 +126,20 @@ def test_uncommitted_run_is_invisible(spark, sf001, workdir):
     facts = C.build_fact(clean, C.observed_date_dimension(clean))
     store.write(E.FACTS, "r0-not-committed", facts)
     assert store.read_all(E.FACTS, E.FACT_SCHEMA).count() == 0
+
+
+def test_load_publishes_three_tables_together(spark, sf001, workdir):
+    store = CommitLog(spark, workdir)
+    run = E.run_etl(J._docs(spark, sf001), J._customers(spark, sf001), store)
+    commits = store.commits().collect()
+    assert len(commits) == 1 and sorted(commits[0]["tables"]) == sorted([E.CUSTOMERS, E.DATES, E.FACTS])
+    assert run.row_counts["facts"] == run.facts.count() == run.facts_added.count()
+    assert run.customers.count() == J._customers(spark, sf001).select("customer_id").distinct().count()
+    assert run.elapsed_seconds > 0
+
+
+def test_empty_input_gives_empty_outputs(spark, sf001, workdir):
+    docs = J._docs(spark, sf001).limit(0)
+    customers = J._customers(spark, sf001).limit(0)
+    run = E.run_etl(docs, customers, CommitLog(spark, workdir))
+    assert run.facts.count() == 0 and run.dates.count() == 0 and run.customers.count() == 0

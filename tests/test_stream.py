@@ -159,3 +159,38 @@ def test_alert_reported_once(spark, workdir):
         S.keyed_metric(S.read_line_files(spark, src + "/*"), M.volume_over_time, workdir + "/v", workdir + "/ck", alerts=(alerts, 50000.0))
     fired = spark.read.parquet(alerts).collect()
     assert len(fired) == 1 and fired[0]["total_amount"] == 80000.0
+
+
+def test_micro_batches_cover_every_event_once(spark, sf001, workdir):
+    staged = os.path.join(workdir, "staged")
+    _split_into_files(spark, sf001, staged)
+    out = os.path.join(workdir, "out")
+    seen = []
+
+    def handler(events, batch_id):
+        seen.append(batch_id)
+        S.write_batch(events.groupBy().count(), out, batch_id)
+
+    S.micro_batches(S.read_line_files(spark, staged + "/*", max_files_per_trigger=1), handler, workdir + "/ck")
+    assert len(seen) == 6
+    total = sum(r["count"] for r in spark.read.parquet(out).collect())
+    events, _ = D.decode_events(spark.read.parquet(os.path.join(sf001, "event_lines.parquet")))
+    assert total == events.count()
+
+
+def test_spool_files_split_into_numbered_lines(spark, workdir):
+    spool = os.path.join(workdir, "spool")
+    os.makedirs(spool)
+    # Made-up spool files for the test.
+    with open(os.path.join(spool, "finance_transactions_20241201_000001.json"), "w") as f:
+        f.write(json.dumps(_event(1)) + "\n" + json.dumps(_event(2)) + "\n")
+    with open(os.path.join(spool, "finance_transactions_20241201_000002.json"), "w") as f:
+        f.write('{"broken": \n')
+    out = os.path.join(workdir, "lines")
+    S.spool_to_lines(S.read_spool(spark, spool), out, workdir + "/ck")
+    rows = sorted((os.path.basename(r["file_path"]), r["line_no"], r["value"][:12]) for r in spark.read.parquet(out).collect())
+    assert rows == [
+        ("finance_transactions_20241201_000001.json", 1, '{"transactio'),
+        ("finance_transactions_20241201_000001.json", 2, '{"transactio'),
+        ("finance_transactions_20241201_000002.json", 1, '{"broken": '),
+    ]
