@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.jobs.reports import open_warehouse
 from ledgerflow.operators.ranking import assign_surrogate_keys as dense_keys
