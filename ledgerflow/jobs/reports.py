@@ -122,3 +122,13 @@ def customer_masked(spark: SparkSession, base_dir: str) -> DataFrame:
 def transaction_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     wh, cal = open_warehouse(spark, base_dir)
     return W.transaction_summary(wh, cal)
+
+
+def account_balance_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    wh, cal = open_warehouse(spark, base_dir)
+    return R.account_balance_history(wh, cal)
+
+
+def branch_daily_cash_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    wh, cal = open_warehouse(spark, base_dir)
+    return R.branch_daily_cash_flow(wh, cal)

@@ -536,3 +536,55 @@ def customer_portfolio(wh: Warehouse, cal: Calendar, as_of, n: int = 100, with_s
         .orderBy(F.desc("total_balance"), "customer_id")
         .limit(n)
     )
+
+
+# --------------------------------------------------------------------------------------
+# Snapshot history and branch cash flow
+# --------------------------------------------------------------------------------------
+
+
+def account_balance_history(wh: Warehouse, cal: Calendar) -> DataFrame:
+    """Per account and snapshot day: balance, the previous snapshot's balance, and the change.
+
+    A reloaded (account, day) pair keeps the row with the larger snapshot_id,
+    the later load.  Rows without account, or with a day outside the calendar,
+    are left out.  The window runs per account over its own snapshots only.
+    """
+    from pyspark.sql import Window
+
+    latest = (
+        wh.balances.where(F.col("account_id").isNotNull() & cal.covers(F.col("date_id")))
+        .groupBy("account_id", "date_id")
+        .agg(F.max_by(F.col("balance"), F.col("snapshot_id")).alias("balance"))
+    )
+    history = Window.partitionBy("account_id").orderBy("date_id")
+    previous = F.lag("balance").over(history)
+    return latest.select(
+        "account_id",
+        cal.day(F.col("date_id")).alias("full_date"),
+        "balance",
+        previous.alias("previous_balance"),
+        (F.col("balance") - previous).cast("decimal(16,2)").alias("balance_change"),
+    )
+
+
+def branch_daily_cash_flow(wh: Warehouse, cal: Calendar) -> DataFrame:
+    """Per branch and day: credit and debit totals by transaction category, and the net flow."""
+    type_id = F.col("transaction_type_id")
+    credit = F.when(category(type_id) == "Credit", F.col("amount")).otherwise(F.lit(0))
+    debit = F.when(category(type_id) == "Debit", F.col("amount")).otherwise(F.lit(0))
+    per_day = (
+        wh.transactions.where(
+            cal.covers(F.col("transaction_date_id")) & is_known(type_id) & F.col("branch_id").isNotNull()
+        )
+        .groupBy("branch_id", "transaction_date_id")
+        .agg(_count().alias("transaction_count"), F.sum(credit).alias("credits"), F.sum(debit).alias("debits"))
+    )
+    return per_day.join(wh.branch.select("branch_id", "branch_code"), "branch_id").select(
+        "branch_code",
+        cal.day(F.col("transaction_date_id")).alias("full_date"),
+        "transaction_count",
+        F.col("credits").cast(AMOUNT_SUM).alias("credits"),
+        F.col("debits").cast(AMOUNT_SUM).alias("debits"),
+        (F.col("credits") - F.col("debits")).cast(AMOUNT_SUM).alias("net_flow"),
+    )

@@ -27,6 +27,8 @@ REPORTS = [
     "customer_portfolio",
     "customer_masked",
     "transaction_summary",
+    "account_balance_history",
+    "branch_daily_cash_flow",
 ]
 
 
