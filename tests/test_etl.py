@@ -143,3 +143,30 @@ def test_empty_input_gives_empty_outputs(spark, sf001, workdir):
     customers = J._customers(spark, sf001).limit(0)
     run = E.run_etl(docs, customers, CommitLog(spark, workdir))
     assert run.facts.count() == 0 and run.dates.count() == 0 and run.customers.count() == 0
+
+
+def test_customer_csv_read_as_text(spark, workdir):
+    # Made-up upload for the test: a phone with a leading zero and a plus sign, an empty email.
+    path = workdir + "/upload.csv"
+    with open(path, "w") as f:
+        f.write("full_name,email,phone,created_at,city\n")
+        f.write("Ana Lind,,00441234567,2021-03-04 10:00:00,Ostby\n")
+        f.write("Bo Stern,bo@x.test,+15551234,03/04/2021,Kessring\n")
+    rows = sorted(Cu.read_customer_csv(spark, path).collect(), key=lambda r: r["full_name"])
+    assert rows[0]["phone"] == "00441234567" and rows[0]["email"] == ""
+    assert rows[1]["phone"] == "+15551234" and rows[1]["file_name"].endswith("upload.csv")
+    bad = workdir + "/bad.csv"
+    with open(bad, "w") as f:
+        f.write("full_name,phone,created_at\nA,1,2\n")
+    with pytest.raises(ValueError, match="email"):
+        Cu.read_customer_csv(spark, bad)
+
+
+def test_import_continues_after_existing_ids(spark, sf001, workdir):
+    rows = spark.read.parquet(sf001 + "/customer_csv.parquet")
+    first = Cu.import_customers(rows, workdir + "/customers")
+    n = rows.count()
+    second = Cu.import_customers(rows, workdir + "/customers")
+    assert sorted(r["customer_id"] for r in first.collect()) == list(range(1, n + 1))
+    assert sorted(r["customer_id"] for r in second.collect()) == list(range(n + 1, 2 * n + 1))
+    assert spark.read.parquet(workdir + "/customers").count() == 2 * n

@@ -194,3 +194,10 @@ def test_spool_files_split_into_numbered_lines(spark, workdir):
         ("finance_transactions_20241201_000001.json", 2, '{"transactio'),
         ("finance_transactions_20241201_000002.json", 1, '{"broken": '),
     ]
+
+
+def test_take_events_stream_stops_after_n(spark, sf001, workdir):
+    lines = S.read_line_files(spark, os.path.join(sf001, "event_lines.parque[t]"))
+    events = D.accepted_events(D.classify_lines(lines))
+    S.take_events_stream(events, 500, workdir + "/first", workdir + "/ck")
+    assert spark.read.parquet(workdir + "/first").count() == 500
