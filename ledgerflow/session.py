@@ -21,14 +21,17 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``.  Only when the setting is absent (a
-    laptop or a unit test) is a private folder created and registered, so
-    that ``DataFrame.checkpoint()`` works the same everywhere.
+    Read from ``spark.checkpoint.dir``.  Only a local-mode session (a laptop
+    or a unit test) without the setting gets a private folder; on a cluster a
+    machine-local folder would be invisible to the executors, so the setting
+    is required there.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on storage shared by the cluster")
         path = tempfile.mkdtemp(prefix="ledgerflow-")
         spark.conf.set(CHECKPOINT_CONF, path)
     if spark.sparkContext.getCheckpointDir() is None:
