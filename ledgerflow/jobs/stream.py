@@ -22,6 +22,7 @@ from ledgerflow.streaming import points as P
 
 LINES = "event_lines"
 ALERT_THRESHOLD = 50000.0
+VOLUME_KEYS = ["window_start", "currency"]
 TAKE = 500
 
 
@@ -87,27 +88,28 @@ _VOLUME_SCHEMA = T.StructType(
 
 def volume_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
     out = scratch_path(spark, "volume")
-    S.keyed_metric(_stream(spark, base_dir), M.volume_over_time, out, out + "-checkpoint")
-    return S.latest_rows(spark, out, ["window_start", "currency"], _VOLUME_SCHEMA)
+    S.keyed_metric(_stream(spark, base_dir), M.volume_over_time, VOLUME_KEYS, out, out + "-checkpoint")
+    return S.latest_rows(spark, out, VOLUME_KEYS, _VOLUME_SCHEMA)
 
 
 def threshold_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = scratch_path(spark, "volume")
     alerts = out + "-alerts"
     S.keyed_metric(
-        _stream(spark, base_dir), M.volume_over_time, out, out + "-checkpoint", alerts=(alerts, ALERT_THRESHOLD)
+        _stream(spark, base_dir), M.volume_over_time, VOLUME_KEYS, out, out + "-checkpoint",
+        alerts=(alerts, ALERT_THRESHOLD),
     )
     full = T.StructType(list(_VOLUME_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
     fired = read_or_empty(spark, alerts, full).drop("batch_id")
     # Each window fires once; its reported figures are the latest ones.
-    latest = S.latest_rows(spark, out, ["window_start", "currency"], _VOLUME_SCHEMA)
+    latest = S.latest_rows(spark, out, VOLUME_KEYS, _VOLUME_SCHEMA)
     fired_keys = fired.select("window_start", "currency")
     return latest.join(fired_keys, ["window_start", "currency"], "left_semi").select(*_VOLUME_SCHEMA.names)
 
 
 def status_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     out = scratch_path(spark, "status")
-    S.keyed_metric(_stream(spark, base_dir), M.status_breakdown, out, out + "-checkpoint")
+    S.keyed_metric(_stream(spark, base_dir), M.status_breakdown, ["transaction_status"], out, out + "-checkpoint")
     schema = T.StructType([T.StructField("transaction_status", T.StringType()), T.StructField("event_count", T.LongType())])
     return S.latest_rows(spark, out, ["transaction_status"], schema)
 

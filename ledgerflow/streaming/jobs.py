@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.sources.commits import read_or_empty
+from ledgerflow.sources.commits import CommitLog, read_or_empty
 from ledgerflow.streaming import decode as D
 from ledgerflow.streaming import metrics as M
 from ledgerflow.streaming import points as P
@@ -154,15 +154,37 @@ def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
 
-def latest_rows(spark: SparkSession, target: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The newest version of each keyed row written by update-mode batches."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    rows = read_or_empty(spark, target, full)
+SNAPSHOTS = "_snapshots"
+
+
+def _newest_per_key(rows: DataFrame, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     others = [f.name for f in schema.fields if f.name not in keys]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_r"))
     return newest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others]).select(*schema.names)
 
 
+def latest_rows(spark: SparkSession, target: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The newest version of each keyed row written by update-mode batches.
+
+    Reads the newest compacted snapshot (if any) plus only the batch folders
+    written after it; the batch-id filter prunes older folders at listing.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    snapshots = CommitLog(spark, f"{target}/{SNAPSHOTS}")
+    base = snapshots.read_latest("latest", full)
+    upto = base.agg(F.max("batch_id").alias("m")).first()["m"] if snapshots.latest_run("latest") else None
+    rows = read_or_empty(spark, target, full)
+    if upto is not None:
+        rows = base.unionByName(rows.where(F.col("batch_id") > F.lit(upto)))
+    return _newest_per_key(rows, keys, schema)
+
+
+def compact(spark: SparkSession, target: str, keys: Sequence[str], schema: T.StructType, batch_id: int) -> None:
+    """Publish the newest row per key as of ``batch_id`` as a snapshot (rows tagged with that id)."""
+    latest = latest_rows(spark, target, keys, schema).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    CommitLog(spark, f"{target}/{SNAPSHOTS}").replace("latest", latest)
+
+
 # ---- the streaming jobs ---------------------------------------------------------------------------
 
 
@@ -215,10 +237,12 @@ def dedupe_lines(lines: DataFrame, path: str, checkpoint: str, horizon: str = RE
 def keyed_metric(
     lines: DataFrame,
     metric: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
     target: str,
     checkpoint: str,
     alerts: tuple[str, float] | None = None,
     horizon: str = REDELIVERY_HORIZON,
+    compact_every: int = 100,
     **kw,
 ) -> StreamingQuery:
     """Maintain ``metric`` over distinct decoded events in update mode.
@@ -227,21 +251,24 @@ def keyed_metric(
     gives the current value per key.  The aggregation state lives in the
     checkpoint, so a restart neither loses nor double-counts events.  With
     ``alerts=(path, threshold)`` rows whose ``total_amount`` first exceeds
-    the threshold are appended once to the alert output.
+    the threshold are appended once to the alert output.  Every
+    ``compact_every`` batches the current values are published as a snapshot,
+    so readers never scan more than that many batch folders.
     """
     events = D.accepted_events(D.classify_lines(drop_redelivered(lines, horizon)))
     updates = metric(events)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, target, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(batch.sparkSession, target, keys, batch.schema, batch_id)
         if alerts is not None:
             path, threshold = alerts
             fired = M.threshold_alerts(batch, threshold)
             earlier = read_or_empty(batch.sparkSession, path, T.StructType(
                 list(batch.schema.fields) + [T.StructField("batch_id", T.LongType())]
             )).where(F.col("batch_id") < batch_id)
-            keys = ["window_start", "currency"]
-            new = fired.join(earlier.select(*keys).distinct(), keys, "left_anti")
+            new = fired.join(earlier.select(*keys).distinct(), list(keys), "left_anti")
             write_batch(new, path, batch_id)
 
     return for_each_batch(updates, handle, checkpoint, output_mode="update", **kw)

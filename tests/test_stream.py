@@ -129,7 +129,7 @@ def test_stream_restart_equals_batch(spark, sf001, workdir):
     for names in (["part0", "part1", "part2"], ["part3", "part4", "part5"]):
         for n in names:
             os.rename(os.path.join(staged, n), os.path.join(live, n))
-        S.keyed_metric(S.read_line_files(spark, live + "/*", max_files_per_trigger=1), M.status_breakdown, target, ck)
+        S.keyed_metric(S.read_line_files(spark, live + "/*", max_files_per_trigger=1), M.status_breakdown, ["transaction_status"], target, ck)
     schema = "transaction_status string, event_count long"
     from pyspark.sql import types as T
 
@@ -143,9 +143,9 @@ def test_late_event_still_counted(spark, workdir):
     late = [("spool/p/late.json", 1, json.dumps(_event(9, transaction_date="2024-12-01T10:30:00Z")), dt.datetime(2024, 12, 5, 12))]
     src = os.path.join(workdir, "src")
     spark.createDataFrame(early, D.LINE_SCHEMA).write.parquet(src + "/a")
-    S.keyed_metric(S.read_line_files(spark, src + "/*"), M.volume_over_time, workdir + "/v", workdir + "/ck")
+    S.keyed_metric(S.read_line_files(spark, src + "/*"), M.volume_over_time, J.VOLUME_KEYS, workdir + "/v", workdir + "/ck")
     spark.createDataFrame(late, D.LINE_SCHEMA).write.parquet(src + "/b")
-    S.keyed_metric(S.read_line_files(spark, src + "/*"), M.volume_over_time, workdir + "/v", workdir + "/ck")
+    S.keyed_metric(S.read_line_files(spark, src + "/*"), M.volume_over_time, J.VOLUME_KEYS, workdir + "/v", workdir + "/ck")
     got = {r["window_start"]: r["event_count"] for r in S.latest_rows(spark, workdir + "/v", ["window_start", "currency"], J._VOLUME_SCHEMA).collect()}
     assert got == {dt.datetime(2024, 12, 5, 10): 3, dt.datetime(2024, 12, 1, 10): 1}
 
@@ -156,7 +156,7 @@ def test_alert_reported_once(spark, workdir):
     alerts = workdir + "/alerts"
     for tag, n in (("a", 2), ("b", 2), ("c", 1)):
         spark.createDataFrame(batch(tag, n), D.LINE_SCHEMA).write.parquet(f"{src}/{tag}")
-        S.keyed_metric(S.read_line_files(spark, src + "/*"), M.volume_over_time, workdir + "/v", workdir + "/ck", alerts=(alerts, 50000.0))
+        S.keyed_metric(S.read_line_files(spark, src + "/*"), M.volume_over_time, J.VOLUME_KEYS, workdir + "/v", workdir + "/ck", alerts=(alerts, 50000.0))
     fired = spark.read.parquet(alerts).collect()
     assert len(fired) == 1 and fired[0]["total_amount"] == 80000.0
 
@@ -201,3 +201,20 @@ def test_take_events_stream_stops_after_n(spark, sf001, workdir):
     events = D.accepted_events(D.classify_lines(lines))
     S.take_events_stream(events, 500, workdir + "/first", workdir + "/ck")
     assert spark.read.parquet(workdir + "/first").count() == 500
+
+
+def test_compacted_snapshot_gives_the_same_latest_rows(spark, sf001, workdir):
+    staged = os.path.join(workdir, "staged")
+    _split_into_files(spark, sf001, staged)
+    target, ck = os.path.join(workdir, "status"), os.path.join(workdir, "ck")
+    S.keyed_metric(
+        S.read_line_files(spark, staged + "/*", max_files_per_trigger=1), M.status_breakdown,
+        ["transaction_status"], target, ck, compact_every=2,
+    )
+    assert os.path.isdir(os.path.join(target, S.SNAPSHOTS))
+    from pyspark.sql import types as T
+
+    schema = T._parse_datatype_string("transaction_status string, event_count long")
+    got = S.latest_rows(spark, target, ["transaction_status"], schema)
+    want = M.status_breakdown(J._distinct_events(spark, sf001))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
