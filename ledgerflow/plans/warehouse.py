@@ -204,6 +204,8 @@ def layout_facts(
     cluster_col: str = "account_id",
     partitions: int | None = None,
     max_records_per_file: int = 5_000_000,
+    table_name: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Write facts partitioned by date key and sorted by account within each file.
 
@@ -212,16 +214,23 @@ def layout_facts(
     statistics.  Range partitioning on (date, account) spreads a busy day over
     several tasks instead of one.  Null and out-of-calendar date keys are
     written like any other value.  Returns the table read back.
+
+    With ``table_name`` and ``buckets`` the files are also bucketed by the
+    account key and registered in the catalog, so later aggregations and joins
+    on the account read co-located buckets without a shuffle.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
+    writer = (
         df.repartitionByRange(n, F.col(date_col), F.col(cluster_col))
         .sortWithinPartitions(date_col, cluster_col)
         .write.mode("overwrite")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(date_col)
-        .parquet(target)
     )
+    if table_name and buckets:
+        writer.bucketBy(buckets, cluster_col).sortBy(cluster_col).option("path", target).saveAsTable(table_name)
+        return df.sparkSession.table(table_name).select(*df.columns)
+    writer.parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target).select(*df.columns)
 
 

@@ -62,7 +62,16 @@ def overwrite_dimension(df: DataFrame, target: str) -> DataFrame:
     return df.sparkSession.read.parquet(target)
 
 
-def append_facts(df: DataFrame, target: str) -> DataFrame:
-    """Append rows to the table at ``target`` without deduplication; returns the whole table."""
+def append_facts(df: DataFrame, target: str, only_new: bool = False, key: str = "transaction_id") -> DataFrame:
+    """Append rows to the table at ``target``; returns the whole table.
+
+    By default nothing is deduplicated.  ``only_new`` skips rows whose
+    ``key`` is already stored (an anti-join against the stored keys).
+    """
+    from ledgerflow.sources.commits import read_or_empty
+
+    if only_new:
+        stored = read_or_empty(df.sparkSession, target, df.schema).select(key)
+        df = df.join(stored, key, "left_anti").select(*df.columns)
     df.write.mode("append").parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(target)

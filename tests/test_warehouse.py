@@ -40,3 +40,25 @@ def test_calendar_shape_and_weekday(spark):
 def test_leap_day_calendar_start():
     cal = Calendar.years_to("2021-02-28", 1)
     assert cal.start == dt.date(2020, 2, 28)
+
+
+def test_bucketed_layout_keeps_rows_and_avoids_account_shuffle(spark, sf001, workdir):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.plans.warehouse import layout_facts
+
+    facts = spark.read.parquet(sf001 + "/wh_transactions.parquet")
+    laid = layout_facts(facts, workdir + "/facts", table_name="facts_bucketed_test", buckets=4)
+    assert laid.count() == facts.count()
+    per_account = laid.groupBy("account_id").agg(F.countDistinct("transaction_id"))
+    plan = per_account._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(account_id" not in plan
+
+
+def test_append_only_new_skips_stored_keys(spark, sf001, workdir):
+    from ledgerflow.sources.tables import append_facts
+
+    facts = spark.read.parquet(sf001 + "/wh_transactions.parquet")
+    append_facts(facts, workdir + "/t")
+    again = append_facts(facts, workdir + "/t", only_new=True)
+    assert again.count() == facts.count()
