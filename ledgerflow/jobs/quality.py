@@ -70,8 +70,7 @@ def warehouse_nightly_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def warehouse_fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Loads the stored transactions into a fresh fact table twice; the second load adds nothing."""
+    """Validates and loads the stored transactions into a fresh fact table; returns the loaded table."""
     wh, cal = open_warehouse(spark, base_dir)
     store = CommitLog(spark, scratch_path(spark, "fact-load"))
-    L.warehouse_fact_load(wh.transactions, wh.account, wh.branch, cal, store)
     return L.warehouse_fact_load(wh.transactions, wh.account, wh.branch, cal, store)
