@@ -16,8 +16,18 @@ def _count():
     return F.count(F.lit(1))
 
 
-def volume_over_time(events: DataFrame, window: str = "1 hour", time_col: str = "transaction_date") -> DataFrame:
-    """Event count and amount per event-time window and currency."""
+def volume_over_time(
+    events: DataFrame, window: str = "1 hour", time_col: str = "transaction_date", watermark: str | None = None
+) -> DataFrame:
+    """Event count and amount per event-time window and currency.
+
+    Without ``watermark`` every event counts however late it is (the window
+    state is kept; use update output).  With one, windows older than the
+    watermark are final and emitted once in append mode, and later events
+    for them are dropped.
+    """
+    if watermark:
+        events = events.withWatermark(time_col, watermark)
     return (
         events.groupBy(F.window(F.col(time_col), window).alias("w"), "currency")
         .agg(_count().alias("event_count"), F.sum("amount").alias("total_amount"))
