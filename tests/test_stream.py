@@ -218,3 +218,53 @@ def test_compacted_snapshot_gives_the_same_latest_rows(spark, sf001, workdir):
     got = S.latest_rows(spark, target, ["transaction_status"], schema)
     want = M.status_breakdown(J._distinct_events(spark, sf001))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def _run_in_two_halves(spark, sf001, workdir, run):
+    """Stage the spool in arrival order, run on the first half, then restart on all of it."""
+    staged = os.path.join(workdir, "staged")
+    _split_into_files(spark, sf001, staged)
+    live = os.path.join(workdir, "live")
+    os.makedirs(live)
+    for names in (["part0", "part1", "part2"], ["part3", "part4", "part5"]):
+        for n in names:
+            os.rename(os.path.join(staged, n), os.path.join(live, n))
+        run(S.read_line_files(spark, live + "/*", max_files_per_trigger=1))
+
+
+def test_archive_restart_neither_loses_nor_repeats(spark, sf001, workdir):
+    out, ck = os.path.join(workdir, "archive"), os.path.join(workdir, "archive-ck")
+    _run_in_two_halves(spark, sf001, workdir, lambda s: S.archive_events(s, out, ck, writers_per_bucket=1))
+    got = sorted((r["bucket"], r["value"] or "") for r in S.read_archive(spark, out).collect())
+    lines = spark.read.parquet(os.path.join(sf001, "event_lines.parquet"))
+    want = sorted(
+        (r["bucket"], r["value"] or "")
+        for r in lines.select(S.archive_bucket(F.col("arrived_at")).alias("bucket"), "value").collect()
+    )
+    assert got == want
+
+
+def test_points_restart_gives_the_same_set(spark, sf001, workdir):
+    store, quarantine, ck = (os.path.join(workdir, p) for p in ("store", "quarantine", "ck"))
+    _run_in_two_halves(spark, sf001, workdir, lambda s: S.points_job(s, store, quarantine, ck))
+    got = {r["line"] for r in spark.read.schema("line string").text(store).select("line").collect()}
+    lines = spark.read.parquet(os.path.join(sf001, "event_lines.parquet"))
+    events = D.accepted_events(D.classify_lines(lines), raw_date=True)
+    want = {r["line"] for r in P.detail_lines(P.to_detail_points(events)).collect()}
+    assert got == want
+    rejected = spark.read.parquet(quarantine).count()
+    assert rejected == D.rejected_lines(D.classify_lines(lines)).count()
+
+
+def test_redelivered_file_after_restart_is_dropped(spark, workdir):
+    src = os.path.join(workdir, "src")
+    rows = [(f"spool/p/f{i}.json", 1, json.dumps(_event(i)), dt.datetime(2024, 12, 1, 0, i)) for i in range(4)]
+    spark.createDataFrame(rows, D.LINE_SCHEMA).write.parquet(src + "/a")
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    S.dedupe_lines(S.read_line_files(spark, src + "/*"), out, ck)
+    # The same file lines delivered again, plus one new line.
+    again = rows[:2] + [("spool/p/f9.json", 1, json.dumps(_event(9)), dt.datetime(2024, 12, 1, 0, 9))]
+    spark.createDataFrame(again, D.LINE_SCHEMA).write.parquet(src + "/b")
+    S.dedupe_lines(S.read_line_files(spark, src + "/*"), out, ck)
+    got = sorted(r["file_path"] for r in spark.read.parquet(out).collect())
+    assert got == [f"spool/p/f{i}.json" for i in (0, 1, 2, 3, 9)]
