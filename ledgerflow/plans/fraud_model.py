@@ -80,6 +80,10 @@ class SuspicionModel:
     scores: DataFrame
     holdout_auc: float
     train_rows: int
+    features: DataFrame  # cached while the scores are lazy; release() once they are written
+
+    def release(self) -> None:
+        self.features.unpersist()
 
 
 def train_and_score(features: DataFrame, seed: int = 7) -> SuspicionModel:
@@ -97,4 +101,6 @@ def train_and_score(features: DataFrame, seed: int = 7) -> SuspicionModel:
     )
     n_train = train.count()
     log.info("suspicion model: %d training rows, held-out AUC %.4f", n_train, auc)
-    return SuspicionModel(scores=scored.select("transaction_id", "score"), holdout_auc=auc, train_rows=n_train)
+    return SuspicionModel(
+        scores=scored.select("transaction_id", "score"), holdout_auc=auc, train_rows=n_train, features=features
+    )
