@@ -268,3 +268,20 @@ def test_redelivered_file_after_restart_is_dropped(spark, workdir):
     S.dedupe_lines(S.read_line_files(spark, src + "/*"), out, ck)
     got = sorted(r["file_path"] for r in spark.read.parquet(out).collect())
     assert got == [f"spool/p/f{i}.json" for i in (0, 1, 2, 3, 9)]
+
+
+def test_sketch_distinct_accounts_runs_on_a_stream(spark, sf001, workdir):
+    from pyspark.sql import types as T
+
+    target, ck = os.path.join(workdir, "hll"), os.path.join(workdir, "ck")
+    _run_in_two_halves(
+        spark, sf001, workdir,
+        lambda s: S.keyed_metric(s, M.approx_distinct_accounts, ["window_start"], target, ck),
+    )
+    schema = T._parse_datatype_string("window_start timestamp, event_count long, approx_accounts long")
+    got = {r["window_start"]: (r["event_count"], r["approx_accounts"]) for r in S.latest_rows(spark, target, ["window_start"], schema).collect()}
+    want = {r["window_start"]: (r["event_count"], r["approx_accounts"]) for r in M.approx_distinct_accounts(J._distinct_events(spark, sf001)).collect()}
+    assert got.keys() == want.keys()
+    for k, (n, approx) in got.items():
+        assert n == want[k][0]
+        assert abs(approx - want[k][1]) <= 0.05 * want[k][1]
