@@ -1,7 +1,7 @@
 """Command line: run one job over a folder of input tables.
 
     python -m ledgerflow daily_volume /data/bank --out /data/reports/daily_volume
-    spark-submit ledgerflow/__main__.py daily_volume /data/bank --out /data/reports/daily_volume
+    PYTHONPATH=. spark-submit ledgerflow/__main__.py daily_volume /data/bank --out /data/reports/daily_volume
     python -m ledgerflow --list
 
 Without ``--out`` the first rows are printed.
