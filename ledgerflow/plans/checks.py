@@ -46,12 +46,11 @@ def bind_warehouse_names(wh: Warehouse) -> None:
 
 
 def load_registry(spark: SparkSession, store: CommitLog) -> DataFrame:
-    """The committed registry; seeded with the three standard rules on first use."""
+    """The committed registry, or the three standard rules before the first run records them."""
     if store.latest_run(REGISTRY) is None:
-        seed = spark.createDataFrame(
+        return spark.createDataFrame(
             [(i, n, q, s, None, None) for i, n, q, s in quality_rules()], S.DATA_QUALITY_CHECKS.schema
         )
-        store.replace(REGISTRY, seed)
     return store.read_latest(REGISTRY, S.DATA_QUALITY_CHECKS.schema)
 
 
