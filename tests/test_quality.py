@@ -69,3 +69,21 @@ def test_fact_load_twice_adds_nothing_and_quarantines_with_rules(spark, sf001, w
     quarantine = L.quarantined(store, wh.transactions.select(*second.columns).schema)
     rules = {r for row in quarantine.collect() for r in row["broken_rules"]}
     assert {"zero_amount", "unknown_account", "duplicate_id"} <= rules
+
+
+def test_registry_records_each_run(spark, sf001, workdir):
+    from ledgerflow import schemas as S
+    from ledgerflow.jobs.reports import open_warehouse
+    from ledgerflow.plans import checks as C
+    from ledgerflow.sources.commits import CommitLog
+
+    wh, _ = open_warehouse(spark, sf001)
+    store = CommitLog(spark, workdir)
+    first_at, second_at = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    results = {r["check_id"]: r["last_result"] for r in C.run_quality_checks(spark, wh, store, first_at).collect()}
+    C.run_quality_checks(spark, wh, store, second_at)
+    registry = store.read_latest(C.REGISTRY, S.DATA_QUALITY_CHECKS.schema).collect()
+    assert sorted(r["check_id"] for r in registry) == [1, 2, 3]
+    assert all(r["last_run"] == second_at for r in registry)
+    assert {r["check_id"]: r["last_result"] for r in registry} == results
+    assert len(store.commits().collect()) == 2
