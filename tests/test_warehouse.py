@@ -62,3 +62,64 @@ def test_append_only_new_skips_stored_keys(spark, sf001, workdir):
     append_facts(facts, workdir + "/t")
     again = append_facts(facts, workdir + "/t", only_new=True)
     assert again.count() == facts.count()
+
+
+def test_refresh_replaces_the_stored_summary(spark, sf001, workdir):
+    from pyspark.sql import functions as F
+
+    from ledgerflow.jobs.reports import open_warehouse
+    from ledgerflow.plans.warehouse import refresh_monthly_summary
+    from ledgerflow.sources.commits import CommitLog
+    from ledgerflow.sources.tables import Warehouse
+
+    wh, cal = open_warehouse(spark, sf001)
+    store = CommitLog(spark, workdir)
+    early = Warehouse(**{**wh.tables(), "transactions": wh.transactions.where(F.col("transaction_date_id") < 1500)})
+    first = refresh_monthly_summary(early, cal, store).count()
+    second = refresh_monthly_summary(wh, cal, store)
+    assert second.count() > first
+    assert second.agg(F.sum("transaction_count")).first()[0] == wh.transactions.where(
+        cal.covers(F.col("transaction_date_id")) & F.col("transaction_type_id").between(1, 6)
+    ).count()
+
+
+def test_uncovered_ids_and_unknown_types_reported(spark, sf001):
+    from ledgerflow.functions.calendar import uncovered_date_ids
+    from ledgerflow.functions.txn_types import unknown_type_ids
+    from tests.oracle import duck
+
+    facts = spark.read.parquet(sf001 + "/wh_transactions.parquet")
+    cal = Calendar.years_to("2024-12-31", 5)
+    got = {(r["date_id"], r["row_count"]) for r in uncovered_date_ids(facts, "transaction_date_id", cal).collect()}
+    want = set(duck(sf001).execute(
+        "SELECT transaction_date_id, COUNT(*) FROM wh_transactions "
+        "WHERE transaction_date_id IS NULL OR transaction_date_id NOT BETWEEN 1 AND 1828 GROUP BY 1"
+    ).fetchall())
+    assert got == want
+    got_types = {(r["transaction_type_id"], r["row_count"]) for r in unknown_type_ids(facts).collect()}
+    want_types = set(duck(sf001).execute(
+        "SELECT transaction_type_id, COUNT(*) FROM wh_transactions "
+        "WHERE transaction_type_id IS NULL OR transaction_type_id NOT BETWEEN 1 AND 6 GROUP BY 1"
+    ).fetchall())
+    assert got_types == want_types
+
+
+def test_layout_partitions_by_date_and_sorts_by_account(spark, sf001, workdir):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from ledgerflow.plans.warehouse import layout_facts
+
+    facts = spark.read.parquet(sf001 + "/wh_transactions.parquet")
+    layout_facts(facts, workdir + "/facts")
+    folders = os.listdir(workdir + "/facts")
+    assert "transaction_date_id=__HIVE_DEFAULT_PARTITION__" in folders
+    for folder in folders[:50]:
+        if not folder.startswith("transaction_date_id="):
+            continue
+        for f in os.listdir(os.path.join(workdir, "facts", folder)):
+            if f.endswith(".parquet"):
+                ids = [a for a in pq.read_table(os.path.join(workdir, "facts", folder, f)).column("account_id").to_pylist()]
+                nonnull = [a for a in ids if a is not None]
+                assert nonnull == sorted(nonnull)
