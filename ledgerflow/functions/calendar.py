@@ -43,7 +43,7 @@ class Calendar:
 
     @classmethod
     def years_to(cls, as_of: dt.date | str, years: int = 5) -> "Calendar":
-        """The reference calendar: ``years`` years up to and including ``as_of``."""
+        """The standard warehouse calendar: ``years`` years up to and including ``as_of``."""
         end = _as_date(as_of)
         return cls(_minus_years(end, years), end)
 

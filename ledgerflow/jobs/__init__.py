@@ -2,7 +2,7 @@
 
 These are the entry points a scheduler calls.  They read the stored tables,
 apply the library's plans with the standard parameters (reporting day
-2024-12-31, a five-year calendar, the reference thresholds) and return the
+2024-12-31, a five-year calendar, the standard thresholds) and return the
 result as a lazy DataFrame.  Jobs that write (loads, sinks, streams) write
 under the cluster's shared folder (``spark.checkpoint.dir``).
 """

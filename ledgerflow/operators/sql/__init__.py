@@ -1,9 +1,8 @@
 """Reference SQL for the quality checks, one file per query, written for DuckDB.
 
-Each file states what a query returns in plain joins and aggregates over the
-stored tables (named ``wh_*``), including the reference's fan-out joins.
-The test-suite runs them against the same Parquet files to check the Spark
-plans, which compute the same answers without the fan-out.
+Each file states what a check or cleaning step returns in plain SQL over the
+stored tables.  The test-suite runs them against the same Parquet files to
+check the Spark operators.
 """
 
 from __future__ import annotations

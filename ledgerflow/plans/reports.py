@@ -10,7 +10,7 @@ Each report is a lazy DataFrame.  Shared plan choices:
   Spark's partial aggregation at work: the shuffle carries one row per key
   and partition instead of every transaction, and a hot account that holds a
   large share of all transactions still arrives at the join as one row.
-* "Balances as the reference counts them": several reports join every
+* Balances counted per joined transaction: several reports join every
   transaction row to its account's balance rows and add the balance up once
   per transaction.  That fan-out is reproduced by arithmetic on the
   pre-aggregated counts (``balance_sum * max(transactions, 1)``) rather
@@ -292,7 +292,7 @@ def branch_performance(wh: Warehouse, cal: Calendar, as_of, balances_once: bool
     """Per branch name and region: activity of accounts with an as-of balance.
 
     By default an account's balance is added once per transaction row it
-    joins (the reference's figure); ``balances_once`` adds it once per group.
+    joins (the established figure); ``balances_once`` adds it once per group.
     """
     per_branch_account = (
         wh.transactions.where(F.col("branch_id").isNotNull() & F.col("account_id").isNotNull())

@@ -209,7 +209,7 @@ def layout_facts(
 ) -> DataFrame:
     """Write facts partitioned by date key and sorted by account within each file.
 
-    This replaces the reference's B-tree indexes: date filters prune whole
+    This takes the place of B-tree indexes: date filters prune whole
     folders, and account filters or joins skip row groups by their min/max
     statistics.  Range partitioning on (date, account) spreads a busy day over
     several tasks instead of one.  Null and out-of-calendar date keys are
