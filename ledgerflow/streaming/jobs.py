@@ -259,17 +259,24 @@ def keyed_metric(
     updates = metric(events)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, target, batch_id)
+        if alerts is None:
+            write_batch(batch, target, batch_id)
+        else:
+            # The updates feed two outputs: keep them instead of recomputing the batch.
+            batch = batch.persist()
+            try:
+                write_batch(batch, target, batch_id)
+                path, threshold = alerts
+                fired = M.threshold_alerts(batch, threshold)
+                earlier = read_or_empty(batch.sparkSession, path, T.StructType(
+                    list(batch.schema.fields) + [T.StructField("batch_id", T.LongType())]
+                )).where(F.col("batch_id") < batch_id)
+                new = fired.join(earlier.select(*keys).distinct(), list(keys), "left_anti")
+                write_batch(new, path, batch_id)
+            finally:
+                batch.unpersist()
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact(batch.sparkSession, target, keys, batch.schema, batch_id)
-        if alerts is not None:
-            path, threshold = alerts
-            fired = M.threshold_alerts(batch, threshold)
-            earlier = read_or_empty(batch.sparkSession, path, T.StructType(
-                list(batch.schema.fields) + [T.StructField("batch_id", T.LongType())]
-            )).where(F.col("batch_id") < batch_id)
-            new = fired.join(earlier.select(*keys).distinct(), list(keys), "left_anti")
-            write_batch(new, path, batch_id)
 
     return for_each_batch(updates, handle, checkpoint, output_mode="update", **kw)
 
