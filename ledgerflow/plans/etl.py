@@ -102,26 +102,25 @@ def run_etl(
     sequence, and facts whose transaction id is already loaded are skipped.
     """
     started = time.monotonic()
+    spark = docs.sparkSession
+    run = new_run_id()
     clean = clean_transactions(docs, seed)
     earlier_dates = store.read_latest(DATES, DATE_SCHEMA) if only_new else None
-    dates = C.observed_date_dimension(clean, existing=earlier_dates)
+    store.write(DATES, run, C.observed_date_dimension(clean, existing=earlier_dates))
+    # The facts look dates up in the table just written (one row per day), so
+    # the document export is scanned once for dates and once for facts.
+    dates = spark.read.schema(DATE_SCHEMA).parquet(store.path(DATES, run))
     facts = C.build_fact(clean, dates)
     if only_new:
         loaded = store.read_all(FACTS, FACT_SCHEMA).select("transaction_id").distinct()
         facts = facts.join(loaded, "transaction_id", "left_anti").select(*C.FACT_COLUMNS)
     observed = Observation("etl_rows")
-    facts = facts.observe(observed, F.count(F.lit(1)).alias("facts"))
-    dims = customer_dimension(customers)
-
-    run = new_run_id()
-    store.write(CUSTOMERS, run, dims)
-    store.write(DATES, run, dates)
-    store.write(FACTS, run, facts)
+    store.write(FACTS, run, facts.observe(observed, F.count(F.lit(1)).alias("facts")))
+    store.write(CUSTOMERS, run, customer_dimension(customers))
     store.commit(run, [CUSTOMERS, DATES, FACTS])
     elapsed = time.monotonic() - started
     counts = dict(observed.get)
     log.info("etl run %s: %s rows in %.1fs", run, counts, elapsed)
-    spark = docs.sparkSession
     return EtlRun(
         run_id=run,
         facts_added=spark.read.schema(FACT_SCHEMA).parquet(store.path(FACTS, run)),
