@@ -285,3 +285,39 @@ def test_sketch_distinct_accounts_runs_on_a_stream(spark, sf001, workdir):
     for k, (n, approx) in got.items():
         assert n == want[k][0]
         assert abs(approx - want[k][1]) <= 0.05 * want[k][1]
+
+
+class _FileClient:
+    """A stand-in time-series client that appends each batch it receives to a file."""
+
+    def __init__(self, folder):
+        import uuid
+
+        self.path = os.path.join(folder, f"client-{uuid.uuid4().hex}.txt")
+
+    def write(self, lines):
+        with open(self.path, "a") as f:
+            f.write(f"#batch {len(lines)}\n")
+            f.writelines(line + "\n" for line in lines)
+
+    def close(self):
+        pass
+
+
+def test_points_sent_in_batches_per_partition(spark, sf001, workdir):
+    lines = spark.read.parquet(os.path.join(sf001, "event_lines.parquet"))
+    events = D.accepted_events(D.classify_lines(lines), raw_date=True)
+    points = P.detail_lines(P.to_detail_points(events)).repartition(3)
+    folder = os.path.join(workdir, "client")
+    os.makedirs(folder)
+    P.send_points(points, lambda: _FileClient(folder), batch_size=500)
+    sent, batches = [], []
+    for name in os.listdir(folder):
+        for row in open(os.path.join(folder, name)):
+            row = row.rstrip("\n")
+            if row.startswith("#batch "):
+                batches.append(int(row.split()[1]))
+            else:
+                sent.append(row)
+    assert sorted(sent) == sorted(r["line"] for r in points.collect())
+    assert max(batches) <= 500 and len(batches) < len(sent)
