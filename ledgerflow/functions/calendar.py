@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _as_date(value: dt.date | str) -> dt.date:
+def as_date(value: dt.date | str) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -44,7 +44,7 @@ class Calendar:
     @classmethod
     def years_to(cls, as_of: dt.date | str, years: int = 5) -> "Calendar":
         """The standard warehouse calendar: ``years`` years up to and including ``as_of``."""
-        end = _as_date(as_of)
+        end = as_date(as_of)
         return cls(_minus_years(end, years), end)
 
     @property
@@ -57,7 +57,7 @@ class Calendar:
         return self.start - dt.timedelta(days=1)
 
     def id_of(self, day: dt.date | str) -> int:
-        return (_as_date(day) - self.origin).days
+        return (as_date(day) - self.origin).days
 
     def id_range(self, first: dt.date | str, last: dt.date | str) -> tuple[int, int]:
         """Ids of the days first..last that lie inside the calendar (may be empty)."""

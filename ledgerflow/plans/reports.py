@@ -28,7 +28,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.calendar import Calendar, _as_date
+from ledgerflow.functions.calendar import Calendar, as_date
 from ledgerflow.functions.text import formal_name, person_name
 from ledgerflow.functions.txn_types import category, is_fraud_risk, is_known, type_name
 from ledgerflow.operators.ranking import exact_median
@@ -212,7 +212,7 @@ def suspicious_activity(
     wh: Warehouse, cal: Calendar, as_of, days: int = 30, threshold=10000
 ) -> DataFrame:
     """Transactions of the last ``days`` days that are a fraud-risk type or above ``threshold``."""
-    as_of = _as_date(as_of)
+    as_of = as_date(as_of)
     first = as_of - dt.timedelta(days=days)
     type_id = F.col("transaction_type_id")
     t = wh.transactions.where(
@@ -376,7 +376,7 @@ def customer_lifetime_value(
     wh: Warehouse, cal: Calendar, as_of, n: int = 100, balances_once: bool = False
 ) -> DataFrame:
     """Top ``n`` customers by lifetime value (customers with no transaction first)."""
-    as_of = _as_date(as_of)
+    as_of = as_date(as_of)
     per_customer = _customer_activity(wh, cal, as_of, balances_once)
     years = completed_years(F.col("customer_since"), as_of)
     return (
@@ -401,7 +401,7 @@ def customer_lifetime_value(
 
 def dormant_accounts(wh: Warehouse, cal: Calendar, as_of, days: int = 180) -> DataFrame:
     """Open accounts with an as-of balance, idle more than ``days`` days or never used."""
-    as_of = _as_date(as_of)
+    as_of = as_date(as_of)
     last_id = (
         wh.transactions.where(F.col("account_id").isNotNull())
         .groupBy("account_id")
