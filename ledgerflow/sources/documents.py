@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.schemas import DOCUMENT_SCHEMA
 
 
-def scan_documents(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
+def scan_documents(spark: SparkSession, path: str | None, fmt: str = "parquet", **options) -> DataFrame:
     """The whole collection, no filter, no projection.
 
     ``fmt`` is any Spark source: ``parquet`` or ``json`` for an export, or a
-    document-store connector's format name with its ``options`` where that
-    connector is installed.
+    document-store connector's format name with its ``options`` (and no
+    ``path``) where that connector is installed.
     """
-    return spark.read.schema(DOCUMENT_SCHEMA).format(fmt).options(**options).load(path)
+    reader = spark.read.schema(DOCUMENT_SCHEMA).format(fmt).options(**options)
+    return reader.load(path) if path else reader.load()
 
 
 def replace_documents(df: DataFrame, target: str, fmt: str = "parquet") -> DataFrame:

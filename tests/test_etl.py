@@ -170,3 +170,12 @@ def test_import_continues_after_existing_ids(spark, sf001, workdir):
     assert sorted(r["customer_id"] for r in first.collect()) == list(range(1, n + 1))
     assert sorted(r["customer_id"] for r in second.collect()) == list(range(n + 1, 2 * n + 1))
     assert spark.read.parquet(workdir + "/customers").count() == 2 * n
+
+
+def test_documents_from_a_json_export(spark, sf001, workdir):
+    from ledgerflow.sources.documents import scan_documents
+
+    docs = J._docs(spark, sf001)
+    docs.write.json(workdir + "/export")
+    back = scan_documents(spark, workdir + "/export", fmt="json")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, docs.collect()))
