@@ -168,3 +168,16 @@ def test_threshold_and_dormancy_boundaries(spark, small):
     ).where(F.col("transaction_id") != 5).where(F.col("transaction_id") != 4)})
     dormant = {r["account_number"]: r["days_inactive"] for r in R.dormant_accounts(wh3, cal, AS_OF).collect()}
     assert dormant == {"A11": 181, "A20": None}
+
+
+def test_masked_ssn(spark, small):
+    from ledgerflow.plans.warehouse import customer_masked
+
+    wh, _ = small
+    extra = spark.createDataFrame(
+        [(3, "C3", "Cy", "Ng", None, None, None, None, None, None, None)], wh.customer.schema
+    )
+    masked = customer_masked(Warehouse(**{**wh.tables(), "customer": wh.customer.unionByName(extra)}))
+    got = {r["customer_id"]: r["ssn_masked"] for r in masked.collect()}
+    assert got == {1: "***-**-1234", 2: "***-**-ab", 3: None}
+    assert "phone" not in masked.columns and "ssn_encrypted" not in masked.columns
