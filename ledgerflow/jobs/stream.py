@@ -43,8 +43,15 @@ def _batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _distinct_events(spark: SparkSession, base_dir: str, keep=("file_path", "line_no"), raw_date=False) -> DataFrame:
-    lines = D.distinct_lines(_batch(spark, base_dir))
-    return D.accepted_events(D.classify_lines(lines), keep, raw_date)
+    """Decoded events, one per (file_path, line_no).
+
+    Copies of a line are identical, so lines are decoded first and
+    deduplicated after: the shuffle then carries only the decoded columns a
+    metric uses (Catalyst prunes the rest), not the raw JSON text.
+    """
+    cols = list(dict.fromkeys(["file_path", "line_no", *keep]))
+    events = D.accepted_events(D.classify_lines(_batch(spark, base_dir)), cols, raw_date)
+    return events.dropDuplicates(["file_path", "line_no"])
 
 
 # ---- streamed ---------------------------------------------------------------------------------
@@ -199,5 +206,5 @@ def approx_distinct_accounts_hourly(spark: SparkSession, base_dir: str) -> DataF
 
 
 def event_quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = D.distinct_lines(_batch(spark, base_dir))
-    return M.quarantine_summary(D.rejected_lines(D.classify_lines(lines)))
+    rejected = D.rejected_lines(D.classify_lines(_batch(spark, base_dir)), keep=("file_path", "line_no"))
+    return M.quarantine_summary(rejected.dropDuplicates(["file_path", "line_no"]))

@@ -104,10 +104,3 @@ def decode_events(
     """(events, quarantine) from raw lines; ``keep`` lists input columns carried onto events."""
     classified = classify_lines(lines)
     return accepted_events(classified, keep, raw_date), rejected_lines(classified)
-
-
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One copy per (file_path, line_no): a redelivered file counts once (batch form)."""
-    return lines.groupBy("file_path", "line_no").agg(
-        F.min_by(F.col("value"), F.col("arrived_at")).alias("value"), F.min("arrived_at").alias("arrived_at")
-    )
