@@ -255,8 +255,10 @@ def keyed_metric(
     ``compact_every`` batches the current values are published as a snapshot,
     so readers never scan more than that many batch folders.
     """
-    events = D.accepted_events(D.classify_lines(drop_redelivered(lines, horizon)))
-    updates = metric(events)
+    # Copies of a line are identical, so lines are decoded before deduplication:
+    # the shuffle then carries the decoded columns the metric needs, not raw text.
+    decoded = D.accepted_events(D.classify_lines(lines), keep=("file_path", "line_no", "arrived_at"))
+    updates = metric(drop_redelivered(decoded, horizon))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if alerts is None:
