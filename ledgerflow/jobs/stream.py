@@ -37,6 +37,19 @@ def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.read_line_files(spark, _lines_path(base_dir), max_files_per_trigger=1)
 
 
+def _stream_for_parsing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The line stream, spread over the cluster's cores when the stored table has fewer splits.
+
+    JSON decoding is the costly step of these jobs; a table stored as one
+    large row group would otherwise be decoded by a single task.  A table of
+    many files already arrives in many splits and is left alone.
+    """
+    stream = _stream(spark, base_dir)
+    cores = spark.sparkContext.defaultParallelism
+    splits = spark.read.schema(D.LINE_SCHEMA).parquet(_lines_path(base_dir)).rdd.getNumPartitions()
+    return stream.repartition(cores) if splits < cores else stream
+
+
 def _batch(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     return spread(read_parquet_table(spark, base_dir, LINES))
@@ -95,7 +108,7 @@ _VOLUME_SCHEMA = T.StructType(
 
 def volume_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
     out = scratch_path(spark, "volume")
-    S.keyed_metric(_stream(spark, base_dir), M.volume_over_time, VOLUME_KEYS, out, out + "-checkpoint")
+    S.keyed_metric(_stream_for_parsing(spark, base_dir), M.volume_over_time, VOLUME_KEYS, out, out + "-checkpoint")
     return S.latest_rows(spark, out, VOLUME_KEYS, _VOLUME_SCHEMA)
 
 
@@ -103,7 +116,7 @@ def threshold_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = scratch_path(spark, "volume")
     alerts = out + "-alerts"
     S.keyed_metric(
-        _stream(spark, base_dir), M.volume_over_time, VOLUME_KEYS, out, out + "-checkpoint",
+        _stream_for_parsing(spark, base_dir), M.volume_over_time, VOLUME_KEYS, out, out + "-checkpoint",
         alerts=(alerts, ALERT_THRESHOLD),
     )
     full = T.StructType(list(_VOLUME_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
@@ -116,14 +129,14 @@ def threshold_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def status_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     out = scratch_path(spark, "status")
-    S.keyed_metric(_stream(spark, base_dir), M.status_breakdown, ["transaction_status"], out, out + "-checkpoint")
+    S.keyed_metric(_stream_for_parsing(spark, base_dir), M.status_breakdown, ["transaction_status"], out, out + "-checkpoint")
     schema = T.StructType([T.StructField("transaction_status", T.StringType()), T.StructField("event_count", T.LongType())])
     return S.latest_rows(spark, out, ["transaction_status"], schema)
 
 
 def stream_points_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = scratch_path(spark, "points")
-    S.points_job(_stream(spark, base_dir), out + "/store", out + "/quarantine", out + "/checkpoint")
+    S.points_job(_stream_for_parsing(spark, base_dir), out + "/store", out + "/quarantine", out + "/checkpoint")
     return spark.read.schema("line string").text(out + "/store").select("line").distinct()
 
 
