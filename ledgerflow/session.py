@@ -5,6 +5,7 @@ Jobs never build their own session; they adjust the one they are given.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 
@@ -39,9 +40,32 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+@functools.cache
+def _session_folder(application: str, root: str) -> str:
+    """One folder per application under the shared one, deleted when the application ends."""
+    jvm = SparkSession.getActiveSession()._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root}/ledgerflow-{application}-{uuid.uuid4().hex[:12]}")
+    files = path.getFileSystem(SparkSession.getActiveSession()._jsparkSession.sessionState().newHadoopConf())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return path.toString()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder name under the shared folder."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder name under the shared folder; it lives as long as the application."""
+    root = shared_dir(spark)
+    return f"{_session_folder(spark.sparkContext.applicationId, root)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    Cuts the lineage and keeps the rows readable after an executor is lost,
+    without computing the plan twice as an eager checkpoint does.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

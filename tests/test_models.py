@@ -27,7 +27,7 @@ def test_links_chain_across_keys(spark):
 
 
 def test_long_chain_converges(spark):
-    n = 40
+    n = 1000
     nodes = spark.range(1, n + 1).toDF("node")
     edges = nodes.select("node", F.concat(F.lit("k"), F.col("node").cast("string")).alias("key")).unionByName(
         nodes.where(F.col("node") > 1).select("node", F.concat(F.lit("k"), (F.col("node") - 1).cast("string")).alias("key"))
