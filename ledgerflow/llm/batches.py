@@ -11,6 +11,14 @@ from pyspark.sql.types import StructType
 from ledgerflow.llm.words import slices
 
 
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(df: DataFrame) -> None:
+    """Let Spark cut Arrow batches by size too, so that long texts don't add up in a worker."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def fields_of(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
@@ -29,6 +37,7 @@ def with_columns(
     names the columns to carry along, all by default; a carried column that
     has the name of a new one is replaced by it.
     """
+    bound_batches(df)
     new = fields_of(ddl)
     taken = {name.lower() for name in new.names}
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in taken]
@@ -50,6 +59,7 @@ def with_columns(
 
 def rows_from(df: DataFrame, inputs: list[str], ddl: str, compute: Callable[..., dict | None]) -> DataFrame:
     """Rows that ``compute`` makes of each slice of ``inputs``: a dict of arrays with the columns of ``ddl``, any number of rows."""
+    bound_batches(df)
     schema = fields_of(ddl)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SPACES = b" \t\n\v\f\r"
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
