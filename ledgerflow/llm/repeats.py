@@ -37,6 +37,17 @@ def _minimum(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(out[: len(out) - rest], out[rest:]) if rest else out
 
 
+def _repeated_inside(windows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether a stretch has a window that ``windows`` holds more than once."""
+    order = np.sort(windows)
+    again = np.unique(order[1:][order[1:] == order[:-1]])
+    repeated = np.zeros(len(windows) + 1, np.int64)
+    if len(again):
+        at = np.minimum(np.searchsorted(again, windows), len(again) - 1)
+        np.cumsum(again[at] == windows, out=repeated[1:])
+    return repeated[starts + sizes] > repeated[starts]
+
+
 def _stretches(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(anchor, first window, number of windows) of each stretch with one anchor, and all window hashes."""
     count = len(words.hashes) - length + 1
@@ -57,13 +68,7 @@ def _stretches(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
 def _anchor_counts(length: int):
     def count(texts: pa.Array) -> dict:
         anchors, starts, sizes, windows = _stretches(word_hashes(texts), length)
-        order = np.sort(windows)
-        again = np.unique(order[1:][order[1:] == order[:-1]])
-        repeated = np.zeros(len(windows) + 1, np.int64)
-        if len(again):
-            at = np.minimum(np.searchsorted(again, windows), len(again) - 1)
-            np.cumsum(again[at] == windows, out=repeated[1:])
-        twice = repeated[starts + sizes] > repeated[starts]
+        twice = _repeated_inside(windows, starts, sizes)
         found, where = np.unique(anchors, return_inverse=True)
         total = np.bincount(where, 1 + twice, len(found)).astype(np.int64) if len(found) else np.zeros(0, np.int64)
         return {"hash": found.view(np.int64), "n": total}
@@ -78,6 +83,7 @@ def _candidates(length: int, table):
         worth = passes(table.value, anchors)
         anchors, starts, sizes = anchors[worth], starts[worth], sizes[worth]
         owner = np.searchsorted(words.bounds, starts, "right") - 1
+        twice = _repeated_inside(windows, starts, sizes)
         offsets = np.zeros(len(sizes) + 1, np.int32)
         np.cumsum(sizes, out=offsets[1:])
         each = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
@@ -87,6 +93,7 @@ def _candidates(length: int, table):
             "text_id": keys.take(pa.array(owner)),
             "start": (starts - words.bounds[owner]).astype(np.int32),
             "size": sizes.astype(np.int32),
+            "twice": twice,
             "windows": pa.ListArray.from_arrays(pa.array(offsets), pa.array((windows[each] >> np.uint64(32)).astype(np.uint32).view(np.int32))),
         }
 
@@ -98,22 +105,20 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     counts = rows_from(texts, ["text"], "hash long, n long", _anchor_counts(length))
     repeated = counts.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1")
     table = hash_filter(repeated.select("hash"))
-    found = stored(
-        rows_from(texts, ["text", "text_id"], "anchor long, stretch long, text_id long, start int, size int, windows array<int>", _candidates(length, table)),
-        "stretches",
-    )
+    columns = "anchor long, stretch long, text_id long, start int, size int, twice boolean, windows array<int>"
+    found = rows_from(texts, ["text", "text_id"], columns, _candidates(length, table))
+    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "stretches")
     kinds = stored(
-        found.groupBy("anchor", "stretch").agg(
-            F.count("*").alias("n"), F.min("text_id").alias("text_id"), F.min("start").alias("start"), F.first("windows").alias("windows")
-        ),
-        "kinds",
+        found.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min("row").alias("row"), F.max("twice").alias("twice")), "kinds"
     )
     whole = found.join(kinds.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select("text_id", "start", F.col("size").alias("n_windows"))
-    each = kinds.select("anchor", "n", F.explode("windows").alias("window"))
-    twice = each.groupBy("anchor", "window").agg(F.sum("n").alias("n")).where("n > 1").select("anchor", "window")
+
+    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("twice").alias("twice")).where("kinds > 1 or twice").select("anchor")
+    each = found.join(kinds.join(mixed, "anchor").select("row", "n"), "row")
+    each = each.select("anchor", "n", "text_id", "start", F.posexplode("windows").alias("offset", "window"))
+    twice = each.groupBy("anchor", "window").agg(F.sum("n").alias("total")).where("total > 1").select("anchor", "window")
     single = (
-        kinds.where("n = 1")
-        .select("anchor", "text_id", "start", F.posexplode("windows").alias("offset", "window"))
+        each.where("n = 1")
         .join(twice, ["anchor", "window"])
         .select("text_id", (F.col("start") + F.col("offset")).alias("start"), F.lit(1).alias("n_windows"))
     )
