@@ -7,7 +7,10 @@ so its size affects speed only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,3 +29,14 @@ def hash_filter(hashes: DataFrame, bits: int = 26) -> Broadcast:
 def passes(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     slot = hashes >> np.uint64(64 - (len(table).bit_length() - 1 + 6))
     return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
+def holding(df: DataFrame, column: str, table: Broadcast, held: bool) -> DataFrame:
+    """Rows of ``df`` whose hash in ``column`` (long, not null) passes the filter, or with ``held`` False those that don't."""
+    at = df.columns.index(column)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(table.value, batch.column(at).to_numpy().view(np.uint64)) == held))
+
+    return df.mapInArrow(pick, df.schema)

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.batches import rows_from, with_columns
-from ledgerflow.llm.filters import hash_filter, passes
+from ledgerflow.llm.batches import bound_batches, rows_from, with_columns
+from ledgerflow.llm.filters import hash_filter, holding, passes
 from ledgerflow.llm.words import Words, span_hashes, prefix_sums, sequences, word_hashes
 from ledgerflow.session import stored
 
@@ -150,10 +150,14 @@ def remove_repeats(docs: DataFrame, length: int = 35, keep: list[str] | None = N
     empty).  A repeated row repeats its text, so both lose it.  Columns named
     n_words or n_removed are replaced; ``keep`` limits the columns carried.
     """
-    keyed = docs.withColumn("_text_id", F.xxhash64("text"))
-    spans = repeated_spans(keyed.select(F.col("_text_id").alias("text_id"), "text"), length)
-    joined = keyed.join(spans.select(F.col("text_id").alias("_text_id"), F.col("spans").alias("_spans")), "_text_id", "left")
     carried = [c for c in (keep or docs.columns) if c != "text"]
+    keyed = docs.select(*carried, "text", F.xxhash64("text").alias("_text_id"))
+    spans = stored(repeated_spans(keyed.select(F.col("_text_id").alias("text_id"), "text"), length), "spans")
+    touched = hash_filter(spans.select(F.col("text_id").alias("hash")))
+    bound_batches(docs)
+    cut = holding(keyed, "_text_id", touched, True).join(spans.select(F.col("text_id").alias("_text_id"), F.col("spans").alias("_spans")), "_text_id", "left")
+    whole = holding(keyed, "_text_id", touched, False).withColumn("_spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    joined = cut.unionByName(whole)
     out = with_columns(joined, ["text", "_spans"], "n_words long, n_removed long, text string", _without, carried)
     order = [c for c in (keep or docs.columns) if c.lower() not in ("n_words", "n_removed")]
     return out.select(*order, *[c for c in out.columns if c not in order])
