@@ -23,15 +23,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.batches import rows_from, with_columns
-from ledgerflow.llm.filters import hash_filter, passes
+from ledgerflow.llm.batches import bound_batches, rows_from, with_columns
+from ledgerflow.llm.filters import hash_filter, holding, passes
 from ledgerflow.llm.words import mix, sequences, span_hashes, prefix_sums, word_hashes
 from ledgerflow.operators.linkage import linked_groups
 from ledgerflow.session import stored
 
 LOCALLY_COMMON = 4
 COMMON_SHINGLES = 1_000_000
-SALTS = 16
+PARTNERS_TOGETHER = 500
+BUCKETS = 128
+FULL = 65_535
 
 
 def _sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -59,7 +61,8 @@ def _describe(length: int):
         often = counts >= LOCALLY_COMMON
         common = [None] * len(sets)
         common[0] = [{"shingle": int(h), "n": int(n)} for h, n in zip(found[often].view(np.int64), counts[often])]
-        return [[len(s) for s in sets], [_print_of(s) if len(s) else None for s in sets], common]
+        spread = [np.minimum(np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=BUCKETS), FULL).astype(np.uint16).tobytes() for s in sets]
+        return [[len(s) for s in sets], [_print_of(s) if len(s) else None for s in sets], spread, common]
 
     return describe
 
@@ -126,9 +129,37 @@ def _compare(percent: int):
     return compare
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold, as (src, dst); a busy ``a`` is spread over tasks."""
-    salted = pairs.withColumn("salt", F.pmod(F.hash("b"), F.lit(SALTS)))
+def _possible(percent: int):
+    """Keeps the pairs that could reach the threshold if sets met in full wherever their hash buckets allow it."""
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, BUCKETS) for i in (2, 3))
+                both = np.minimum(a, b).sum(1, dtype=np.int64)
+                total = a.sum(1, dtype=np.int64) + b.sum(1, dtype=np.int64)
+                fits = (100 * both >= percent * (total - both)) | (a == FULL).any(1) | (b == FULL).any(1)
+                yield batch.select([0, 1]).filter(pa.array(fits))
+
+    return possible
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, names: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the threshold, as (src, dst); a busy ``a`` is spread over tasks.
+
+    Bucket counts rule out most pairs; only the texts of the others are moved.
+    """
+    left, right = (names.select(F.col("node").alias(x), F.col("spread").alias(f"spread_{x}")) for x in "ab")
+    near = pairs.join(left, "a").join(right, "b").select("a", "b", "spread_a", "spread_b")
+    pairs = stored(near.mapInArrow(_possible(percent), pairs.select("a", "b").schema), "possible")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(names.select("node", "print"), "node")
+    table = hash_filter(wanted.select(F.xxhash64("node").alias("hash")))
+    bound_batches(docs)
+    texts = holding(docs.withColumn("hash", F.xxhash64("id")), "hash", table, True).join(wanted, F.col("id") == F.col("node"))
+    sets = stored(rows_from(texts, ["text", "node", "print"], "node long, shingles binary", _shingles(length)).dropDuplicates(["node"]), "sets")
+
+    busy = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS_TOGETHER).alias("parts"))
+    salted = pairs.join(busy, "a").select("a", "b", F.pmod(F.hash("b"), F.col("parts")).alias("salt"))
     left = salted.select("a", "salt").distinct().join(sets, F.col("a") == F.col("node")).select("a", "salt", F.lit(0).alias("role"), "node", "shingles")
     right = salted.join(sets, F.col("b") == F.col("node")).select("a", "salt", F.lit(1).alias("role"), "node", "shingles")
     rows = left.unionByName(right).repartition("a", "salt").sortWithinPartitions("a", "salt", "role")
@@ -148,7 +179,7 @@ def similar_groups(docs: DataFrame, length: int = 4, percent: int = 85, id_colum
     """
     docs = docs.select(F.col(id_column).alias("id"), "text")
     described = stored(
-        with_columns(docs, ["text"], "n int, print long, common array<struct<shingle:long,n:int>>", _describe(length), ["id"]), "shingled"
+        with_columns(docs, ["text"], "n int, print long, spread binary, common array<struct<shingle:long,n:int>>", _describe(length), ["id"]), "shingled"
     )
     edges = _links(docs.where("id is not null"), described, length, percent)
     first = described.where("print is not null").groupBy("print").agg(F.min("id").alias("first_id"))
@@ -171,27 +202,23 @@ def _links(docs: DataFrame, described: DataFrame, length: int, percent: int) ->
         F.min("print").alias("least"), F.max("print").alias("most")
     )
     table = hash_filter(shared.where("least < most").select(F.col("token").alias("hash")))
-    names = described.where("print is not null and id is not null").groupBy("print").agg(F.min("id").alias("node"))
+    named = described.where("print is not null and id is not null")
+    first = named.groupBy("print").agg(F.min("id").alias("node"))
+    names = stored(named.join(first, "print").where("id = node").select("print", "node", "spread").dropDuplicates(["node"]), "names")
     candidates = stored(rows_from(docs, ["text"], entries, _entries(length, percent, common, table)), "entries")
     several = candidates.groupBy("token").agg(F.min("print").alias("least"), F.max("print").alias("most")).where("least < most")
     lists = stored(
         candidates.join(several.select("token"), "token")
-        .join(names, "print")
-        .select("token", "node", "size", "place", "print", F.floor(F.log("size") / math.log(100 / percent)).cast("int").alias("block"))
+        .join(names.select("print", "node"), "print")
+        .select("token", "node", "size", "place", F.floor(F.log("size") / math.log(100 / percent)).cast("int").alias("block"))
         .distinct(),
         "lists",
     )
-    wanted = lists.select("node", "print").distinct()
-    sets = stored(
-        rows_from(docs.join(wanted, F.col("id") == F.col("node")), ["text", "node", "print"], "node long, shingles binary", _shingles(length)).dropDuplicates(["node"]),
-        "sets",
-    )
-
     heads = lists.groupBy("token", "block").agg(F.min(F.struct("node", "size", "place")).alias("a"))
     probes = lists.select("token", "node", "size", "place", F.explode(F.array("block", F.col("block") - 1)).alias("block"))
     near = _pairs(heads.join(probes.select("token", "block", F.struct("node", "size", "place").alias("b")), ["token", "block"]), percent)
     near = stored(near, "pairs")
-    links = stored(_verified(near, sets, percent), "verified")
+    links = stored(_verified(near, docs, names, length, percent), "verified")
 
     grouped = lists.join(linked_groups(links), "node", "left").select(
         "token", "block", F.coalesce("component", "node").alias("of"), F.struct("node", "size", "place").alias("entry")
@@ -204,7 +231,7 @@ def _links(docs: DataFrame, described: DataFrame, length: int, percent: int) ->
     left = meets.join(grouped.withColumnRenamed("entry", "a"), ["token", "block", "of"])
     right = grouped.select("token", F.col("block").alias("block_b"), F.col("of").alias("of_b"), F.col("entry").alias("b"))
     far = _pairs(left.join(right, ["token", "block_b", "of_b"]), percent).join(near, ["a", "b"], "left_anti")
-    return links.unionByName(_verified(far, sets, percent))
+    return links.unionByName(_verified(far, docs, names, length, percent))
 
 
 def _pairs(met: DataFrame, percent: int) -> DataFrame:
