@@ -32,8 +32,9 @@ from ledgerflow.session import stored
 LOCALLY_COMMON = 4
 COMMON_SHINGLES = 1_000_000
 PARTNERS_TOGETHER = 500
-BUCKETS = 128
-FULL = 65_535
+SHINGLES_IN_BUCKET = 4
+FULL = 255
+FIRST_PLACES = 4
 
 
 def _sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -54,6 +55,22 @@ def _print_of(shingles: np.ndarray) -> int:
     return int(mix(np.array([np.sum(mix(shingles)) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
+def _spread(shingles: np.ndarray) -> bytes:
+    """Shingles in each hash bucket, up to FULL; the number of buckets is a power of two that follows the size."""
+    bits = max(4, (len(shingles) // SHINGLES_IN_BUCKET).bit_length())
+    counts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, FULL).astype(np.uint8).tobytes()
+
+
+def _most_shared(a: bytes, b: bytes) -> int | None:
+    """The most shingles two sets can share by their buckets; None if a full bucket leaves that open."""
+    one, other = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    if (one == FULL).any() or (other == FULL).any():
+        return None
+    buckets = min(len(one), len(other))
+    return int(np.minimum(*(x.reshape(buckets, -1).sum(1) for x in (one, other))).sum())
+
+
 def _describe(length: int):
     def describe(texts: pa.Array) -> list:
         sets = list(_sets(texts, length))
@@ -61,8 +78,7 @@ def _describe(length: int):
         often = counts >= LOCALLY_COMMON
         common = [None] * len(sets)
         common[0] = [{"shingle": int(h), "n": int(n)} for h, n in zip(found[often].view(np.int64), counts[often])]
-        spread = [np.minimum(np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=BUCKETS), FULL).astype(np.uint16).tobytes() for s in sets]
-        return [[len(s) for s in sets], [_print_of(s) if len(s) else None for s in sets], spread, common]
+        return [[len(s) for s in sets], [_print_of(s) if len(s) else None for s in sets], [_spread(s) for s in sets], common]
 
     return describe
 
@@ -108,7 +124,7 @@ def _may_reach(percent: int, a: str, b: str) -> Column:
 
 
 def _compare(percent: int):
-    """Streams (left, role, node, shingles) sorted by left and role: a set, then those to compare it with."""
+    """Streams (left, role, set, shingles) sorted by left and role: a set, then those to compare it with."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left, own = None, None
@@ -134,36 +150,36 @@ def _possible(percent: int):
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint16).reshape(-1, BUCKETS) for i in (2, 3))
-                both = np.minimum(a, b).sum(1, dtype=np.int64)
-                total = a.sum(1, dtype=np.int64) + b.sum(1, dtype=np.int64)
-                fits = (100 * both >= percent * (total - both)) | (a == FULL).any(1) | (b == FULL).any(1)
-                yield batch.select([0, 1]).filter(pa.array(fits))
+            fits = []
+            for size_a, size_b, a, b in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4, 5))):
+                both = _most_shared(a, b)
+                fits.append(both is None or 100 * both >= percent * (size_a + size_b - both))
+            yield batch.select([0, 1]).filter(pa.array(fits, pa.bool_()))
 
     return possible
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, names: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold, as (src, dst); a busy ``a`` is spread over tasks.
+def _near(pairs: DataFrame, names: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that bucket counts don't rule out."""
+    left, right = (names.select(F.col("print").alias(x), F.col("n").alias(f"n_{x}"), F.col("spread").alias(f"spread_{x}")) for x in "ab")
+    rows = pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "spread_a", "spread_b")
+    return rows.mapInArrow(_possible(percent), "a long, b long")
 
-    Bucket counts rule out most pairs; only the texts of the others are moved.
-    """
-    left, right = (names.select(F.col("node").alias(x), F.col("spread").alias(f"spread_{x}")) for x in "ab")
-    near = pairs.join(left, "a").join(right, "b").select("a", "b", "spread_a", "spread_b")
-    pairs = stored(near.mapInArrow(_possible(percent), pairs.select("a", "b").schema), "possible")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(names.select("node", "print"), "node")
-    table = hash_filter(wanted.select(F.xxhash64("node").alias("hash")))
+
+def _verified(pairs: DataFrame, docs: DataFrame, names: DataFrame, length: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the threshold, as (src, dst); only their texts are moved, a busy ``a`` is spread over tasks."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("print")).distinct().join(names.select("print", "first_id"), "print")
+    table = hash_filter(wanted.select(F.xxhash64("first_id").alias("hash")))
     bound_batches(docs)
-    texts = holding(docs.withColumn("hash", F.xxhash64("id")), "hash", table, True).join(wanted, F.col("id") == F.col("node"))
-    sets = stored(rows_from(texts, ["text", "node", "print"], "node long, shingles binary", _shingles(length)).dropDuplicates(["node"]), "sets")
+    texts = holding(docs.withColumn("hash", F.xxhash64("id")), "hash", table, True).join(wanted, F.col("id") == F.col("first_id"))
+    sets = stored(rows_from(texts, ["text", "print"], "print long, shingles binary", _shingles(length)), "sets")
 
     busy = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS_TOGETHER).alias("parts"))
     salted = pairs.join(busy, "a").select("a", "b", F.pmod(F.hash("b"), F.col("parts")).alias("salt"))
-    left = salted.select("a", "salt").distinct().join(sets, F.col("a") == F.col("node")).select("a", "salt", F.lit(0).alias("role"), "node", "shingles")
-    right = salted.join(sets, F.col("b") == F.col("node")).select("a", "salt", F.lit(1).alias("role"), "node", "shingles")
+    left = salted.select("a", "salt").distinct().join(sets, F.col("a") == F.col("print")).select("a", "salt", F.lit(0).alias("role"), "print", "shingles")
+    right = salted.join(sets, F.col("b") == F.col("print")).select("a", "salt", F.lit(1).alias("role"), "print", "shingles")
     rows = left.unionByName(right).repartition("a", "salt").sortWithinPartitions("a", "salt", "role")
-    return rows.select("a", "role", "node", "shingles").mapInArrow(_compare(percent), "src long, dst long")
+    return rows.select("a", "role", "print", "shingles").mapInArrow(_compare(percent), "src long, dst long")
 
 
 def similar_groups(docs: DataFrame, length: int = 4, percent: int = 85, id_column: str = "doc_id") -> DataFrame:
@@ -181,17 +197,21 @@ def similar_groups(docs: DataFrame, length: int = 4, percent: int = 85, id_colum
     described = stored(
         with_columns(docs, ["text"], "n int, print long, spread binary, common array<struct<shingle:long,n:int>>", _describe(length), ["id"]), "shingled"
     )
-    edges = _links(docs.where("id is not null"), described, length, percent)
-    first = described.where("print is not null").groupBy("print").agg(F.min("id").alias("first_id"))
-    groups = linked_groups(edges)
-    classes = first.join(groups, F.col("first_id") == F.col("node"), "left").select("print", F.coalesce("component", "first_id").alias("component_id"))
+    known = described.where("print is not null and id is not null")
+    first = known.groupBy("print").agg(F.min("id").alias("first_id"))
+    names = known.join(first, "print").where("id = first_id").select("print", "first_id", "n", "spread").dropDuplicates(["print"])
+    names = stored(names, "names")
+    groups = linked_groups(_links(docs.where("id is not null"), described, names, length, percent))
+    classes = names.join(groups, F.col("print") == F.col("node"), "left").select("print", "first_id", F.coalesce("component", "print").alias("of"))
+    least = classes.groupBy("of").agg(F.min("first_id").alias("component_id"))
+    classes = classes.join(least, "of").select("print", "component_id")
     return described.join(classes, "print", "left").select(
         F.col("id").alias(id_column), F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
 
 
-def _links(docs: DataFrame, described: DataFrame, length: int, percent: int) -> DataFrame:
-    """(src, dst) links that connect every group of similar sets, each set named by its smallest id."""
+def _links(docs: DataFrame, described: DataFrame, names: DataFrame, length: int, percent: int) -> DataFrame:
+    """(src, dst) links that connect every group of similar sets, each set named by its hash."""
     total = described.agg(F.count("*"), F.sum("n")).first()
     least = max(50, total[0] // 1000, (total[1] or 0) // COMMON_SHINGLES)
     often = described.select(F.explode("common").alias("c")).groupBy("c.shingle").agg(F.sum("c.n").alias("n")).where(F.col("n") >= least)
@@ -202,47 +222,40 @@ def _links(docs: DataFrame, described: DataFrame, length: int, percent: int) ->
         F.min("print").alias("least"), F.max("print").alias("most")
     )
     table = hash_filter(shared.where("least < most").select(F.col("token").alias("hash")))
-    named = described.where("print is not null and id is not null")
-    first = named.groupBy("print").agg(F.min("id").alias("node"))
-    names = stored(named.join(first, "print").where("id = node").select("print", "node", "spread").dropDuplicates(["node"]), "names")
-    candidates = stored(rows_from(docs, ["text"], entries, _entries(length, percent, common, table)), "entries")
-    several = candidates.groupBy("token").agg(F.min("print").alias("least"), F.max("print").alias("most")).where("least < most")
-    lists = stored(
-        candidates.join(several.select("token"), "token")
-        .join(names.select("print", "node"), "print")
-        .select("token", "node", "size", "place", F.floor(F.log("size") / math.log(100 / percent)).cast("int").alias("block"))
-        .distinct(),
-        "lists",
-    )
-    heads = lists.groupBy("token", "block").agg(F.min(F.struct("node", "size", "place")).alias("a"))
-    probes = lists.select("token", "node", "size", "place", F.explode(F.array("block", F.col("block") - 1)).alias("block"))
-    near = _pairs(heads.join(probes.select("token", "block", F.struct("node", "size", "place").alias("b")), ["token", "block"]), percent)
-    near = stored(near, "pairs")
-    links = stored(_verified(near, docs, names, length, percent), "verified")
-
-    grouped = lists.join(linked_groups(links), "node", "left").select(
-        "token", "block", F.coalesce("component", "node").alias("of"), F.struct("node", "size", "place").alias("entry")
-    )
+    block = F.floor(F.log("size") / math.log(100 / percent)).cast("int")
+    lists = stored(rows_from(docs, ["text"], entries, _entries(length, percent, common, table)).withColumn("block", block), "lists")
+
+    entry = F.struct("print", "size", "place")
+    early = lists.where(F.col("place") < FIRST_PLACES)
+    heads = early.groupBy("token", "block").agg(F.min(entry).alias("a"))
+    probes = early.select("token", entry.alias("b"), F.explode(F.array("block", F.col("block") - 1)).alias("block"))
+    near = _near(_pairs(heads.join(probes, ["token", "block"]), percent), names, percent)
+    near = stored(near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), "near")
+    links = stored(_verified(near, docs, names, length, percent), "links")
+
+    groups = linked_groups(links).select(F.col("node").alias("print"), "component")
+    grouped = stored(lists.join(groups, "print", "left").withColumn("of", F.coalesce("component", "print")).drop("component"), "grouped")
     apart = grouped.groupBy("token").agg(F.min("of").alias("least"), F.max("of").alias("most")).where("least < most").select("token")
-    grouped = stored(grouped.join(apart, "token"), "apart")
+    grouped = stored(grouped.join(apart, "token").select("token", "block", "of", entry.alias("entry")), "apart")
     kinds = grouped.select("token", "block", "of").distinct()
     above = kinds.select("token", F.explode(F.array("block", F.col("block") - 1)).alias("block"), F.col("block").alias("block_b"), F.col("of").alias("of_b"))
     meets = kinds.join(above, ["token", "block"]).where("of < of_b or (of > of_b and block < block_b)")
     left = meets.join(grouped.withColumnRenamed("entry", "a"), ["token", "block", "of"])
     right = grouped.select("token", F.col("block").alias("block_b"), F.col("of").alias("of_b"), F.col("entry").alias("b"))
     far = _pairs(left.join(right, ["token", "block_b", "of_b"]), percent).join(near, ["a", "b"], "left_anti")
+    far = stored(_near(far, names, percent), "far")
     return links.unionByName(_verified(far, docs, names, length, percent))
 
 
 def _pairs(met: DataFrame, percent: int) -> DataFrame:
-    """Distinct (a, b) node pairs of entries that may still reach the threshold, the smaller node first."""
-    possible = met.where((F.col("a.node") != F.col("b.node")) & _may_reach(percent, "a", "b"))
-    return possible.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+    """Distinct (a, b) pairs of sets whose entries may still reach the threshold, the smaller hash first."""
+    possible = met.where((F.col("a.print") != F.col("b.print")) & _may_reach(percent, "a", "b"))
+    return possible.select(F.least("a.print", "b.print").alias("a"), F.greatest("a.print", "b.print").alias("b")).distinct()
 
 
 def _shingles(length: int):
-    def shingles(texts: pa.Array, nodes: pa.Array, prints: pa.Array) -> dict:
-        rows = [(n, s.tobytes()) for n, p, s in zip(nodes.to_pylist(), prints.to_pylist(), _sets(texts, length)) if len(s) and _print_of(s) == p]
-        return {"node": [n for n, _ in rows], "shingles": [s for _, s in rows]}
+    def shingles(texts: pa.Array, prints: pa.Array) -> dict:
+        rows = [(p, s.tobytes()) for p, s in zip(prints.to_pylist(), _sets(texts, length)) if len(s) and _print_of(s) == p]
+        return {"print": [p for p, _ in rows], "shingles": [s for _, s in rows]}
 
     return shingles
