@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.text import strip_space
 
 # A plain decimal number: sign, digits with optional fraction (or a fraction alone), exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Infinity spelled inf or infinity, any case, optional sign.
-INFINITY = r"(?i)^[+-]?inf(inity)?$"
+INFINITY = r"(?i)^[+-]?inf(inity)?\z"
 # ISO-8601 with T, optional fraction of up to six digits, and a Z or +hh:mm offset.
-ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 # Space-separated date and time without zone, taken as UTC.
-PLAIN_DATETIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+PLAIN_DATETIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # ISO-8601 UTC instant ending in Z, any fraction.
-ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
+ISO_UTC = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z\z"
 
 
 def parse_amount(text: Column) -> Column:

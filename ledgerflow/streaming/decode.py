@@ -42,6 +42,12 @@ EVENT_COLUMNS = (
 )
 
 
+def object_keys(value: Column) -> Column:
+    """Keys of a text that is one JSON object and nothing else; null otherwise."""
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.when(alone, F.json_object_keys(value))
+
+
 def _decimal_text(col: Column) -> Column:
     return F.when(col.rlike(DECIMAL_NUMBER), col.try_cast("double"))
 
@@ -49,7 +55,7 @@ def _decimal_text(col: Column) -> Column:
 def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``_j`` (parsed fields), ``_amount``, ``_date`` and ``reason`` (null when accepted)."""
     value = F.col(value_col)
-    parts = F.struct(F.json_object_keys(value).alias("_keys"), F.from_json(value, _PARSE_SCHEMA).alias("_j"))
+    parts = F.struct(object_keys(value).alias("_keys"), F.from_json(value, _PARSE_SCHEMA).alias("_j"))
     # Parsing happens once, inside a one-element generator: the optimizer
     # cannot push the accept/reject filter below it, which would otherwise
     # inline (and repeat) the JSON parsing in the filter condition.

@@ -24,7 +24,7 @@ from ledgerflow.streaming import metrics as M
 from ledgerflow.streaming import points as P
 
 DEFAULT_TOPIC = "finance"
-REDELIVERY_HORIZON = "7 days"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 # ---- sources ---------------------------------------------------------------------------------
@@ -79,10 +79,10 @@ def subscribe_events(
 
 
 def kafka_records_to_lines(records: DataFrame) -> DataFrame:
-    """Kafka rows (binary value) as event lines keyed by topic partition and offset."""
+    """Kafka rows (binary value) as event lines keyed by topic partition, the offset as line number."""
     return records.select(
         F.concat_ws("/", F.lit("kafka"), F.col("topic"), F.col("partition").cast("string")).alias("file_path"),
-        F.col("offset").cast("long").alias("offset"),
+        F.col("offset").cast("long").alias("line_no"),
         F.col("value").cast("string").alias("value"),
         F.col("timestamp").alias("arrived_at"),
     )
@@ -96,13 +96,14 @@ def to_topic_records(lines: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     return lines.select(F.lit(topic).alias("topic"), F.col("value"))
 
 
-def drop_redelivered(lines: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """One copy per (file_path, line_no) on a stream.
+def drop_redelivered(lines: DataFrame) -> DataFrame:
+    """One copy per (file_path, line_no) on a stream, whenever the copies arrive.
 
-    A copy is recognised if it arrives within ``horizon`` of the first one;
-    the watermark on ``arrived_at`` bounds the state kept for that.
+    No line is ever too late, so the state holds the key of every line; it is
+    kept in RocksDB, on the executors' disks instead of their heap.
     """
-    return lines.withWatermark("arrived_at", horizon).dropDuplicatesWithinWatermark(["file_path", "line_no"])
+    lines.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    return lines.dropDuplicates(["file_path", "line_no"])
 
 
 def archive_bucket(ts, minutes: int = 10):
@@ -226,12 +227,12 @@ def archive_events(
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive read back: bucket start instant and raw line."""
-    rows = spark.read.schema("value string, bucket string").text(path)
+    rows = spark.read.schema("value string, bucket string").option("lineSep", "\n").text(path)
     return rows.select(F.to_timestamp("bucket", "yyyyMMdd'T'HHmm'Z'").alias("bucket"), "value")
 
 
-def dedupe_lines(lines: DataFrame, path: str, checkpoint: str, horizon: str = REDELIVERY_HORIZON, **kw) -> StreamingQuery:
-    return write_files(drop_redelivered(lines, horizon), path, checkpoint, **kw)
+def dedupe_lines(lines: DataFrame, path: str, checkpoint: str, **kw) -> StreamingQuery:
+    return write_files(drop_redelivered(lines), path, checkpoint, **kw)
 
 
 def keyed_metric(
@@ -241,7 +242,6 @@ def keyed_metric(
     target: str,
     checkpoint: str,
     alerts: tuple[str, float] | None = None,
-    horizon: str = REDELIVERY_HORIZON,
     compact_every: int = 100,
     **kw,
 ) -> StreamingQuery:
@@ -258,7 +258,7 @@ def keyed_metric(
     # Copies of a line are identical, so lines are decoded before deduplication:
     # the shuffle then carries the decoded columns the metric needs, not raw text.
     decoded = D.accepted_events(D.classify_lines(lines), keep=("file_path", "line_no", "arrived_at"))
-    updates = metric(drop_redelivered(decoded, horizon))
+    updates = metric(drop_redelivered(decoded))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if alerts is None:
@@ -323,10 +323,10 @@ def take_events_stream(events: DataFrame, n: int, path: str, checkpoint: str) ->
 
 
 def preview_events(events: DataFrame, checkpoint: str, rows: int = 20, **kw) -> StreamingQuery:
-    """Print each batch for a person to inspect."""
-    writer = (
-        events.writeStream.format("console").option("numRows", rows).option("truncate", True)
-        .option("checkpointLocation", checkpoint)
-    )
-    available_now = kw.get("available_now", True)
-    return _finish(_trigger(writer, available_now, kw.get("interval")).start(), available_now)
+    """Print the first ``rows`` of each batch for a person to inspect; only those leave the executors."""
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}")
+        batch.limit(rows).show(rows, truncate=True)
+
+    return for_each_batch(events, show, checkpoint, **kw)

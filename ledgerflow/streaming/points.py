@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.parsing import DECIMAL_NUMBER, parse_event_instant
+from ledgerflow.streaming.decode import object_keys
 
 DETAIL_MEASUREMENT = "finance_transaction_data"
 AMOUNT_MEASUREMENT = "transactions"
@@ -51,7 +52,7 @@ def to_amount_points(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """One simple point per line carrying a type, a numeric amount and a UTC event time."""
     j = F.from_json(F.col(value_col), _AMOUNT_SCHEMA)
     parsed = lines.select(
-        F.json_object_keys(F.col(value_col)).alias("_keys"),
+        object_keys(F.col(value_col)).alias("_keys"),
         j.getField("transaction_type").alias("type"),
         F.when(j.getField("amount").rlike(DECIMAL_NUMBER), j.getField("amount").try_cast("double")).alias("amount"),
         parse_event_instant(j.getField("transaction_date")).alias("time"),
@@ -64,19 +65,32 @@ def to_amount_points(lines: DataFrame, value_col: str = "value") -> DataFrame:
 # ---- line protocol -------------------------------------------------------------------------
 
 
+def _one_line(v: Column) -> Column:
+    """Line breaks as the two characters of their escapes: a point is one text line."""
+    return F.replace(F.replace(v, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
 def _escape_tag(v: Column) -> Column:
-    return F.regexp_replace(v, r"([,= ])", r"\\$1")
+    return _one_line(F.regexp_replace(v, r"([,= ])", r"\\$1"))
 
 
 def _quote(v: Column) -> Column:
-    return F.concat(F.lit('"'), F.regexp_replace(v, r'(["\\])', r"\\$1"), F.lit('"'))
+    return F.concat(F.lit('"'), _one_line(F.regexp_replace(v, r'(["\\])', r"\\$1")), F.lit('"'))
 
 
 def _shortest_double(v: Column) -> Column:
-    """Shortest round-trip decimal text, never in exponent notation for ordinary magnitudes."""
+    """Shortest round-trip decimal text without an exponent.
+
+    Spark writes very large and small numbers as digits and exponent; the
+    decimal point is placed in those digits, so none is lost.
+    """
     text = v.cast("string")
-    plain = F.regexp_replace(F.regexp_replace(v.cast("decimal(38,10)").cast("string"), r"0+$", ""), r"\.$", ".0")
-    return F.when(F.instr(text, "E") > 0, plain).otherwise(text)
+    sign = F.when(F.startswith(text, F.lit("-")), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.regexp_replace(F.regexp_extract(text, r"([0-9.]+)E", 1), r"\.0$", ""), r"\.", "")
+    power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    whole = F.concat(F.rpad(digits, power + 1, "0"), F.lit("."), F.when(F.length(digits) > power + 1, F.substring(digits, power + 2, F.length(digits))).otherwise("0"))
+    part = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power.isNull(), text).otherwise(F.concat(sign, F.when(power >= 0, whole).otherwise(part)))
 
 
 def _field_text(name: str, dtype: T.DataType) -> Column:

@@ -111,14 +111,47 @@ def test_archive_buckets_split_at_ten_minutes(spark, workdir):
 
 
 def _split_into_files(spark, base, out, parts=6):
-    """Spool files in arrival order: part 0 holds the earliest arrivals."""
+    """Parts that each hold lines of the whole month, so files don't come in arrival order."""
     lines = spark.read.parquet(os.path.join(base, "event_lines.parquet"))
-    days = F.datediff(F.col("arrived_at").cast("date"), F.lit("2024-12-01").cast("date"))
-    bucket = F.least(F.floor(days / 6), F.lit(parts - 1))
+    bucket = F.pmod(F.xxhash64("file_path", "line_no"), F.lit(parts))
     for p in range(parts):
         lines.where(bucket == p).coalesce(1).write.parquet(os.path.join(out, f"part{p}"))
 
 
+def test_late_files_lose_no_line(spark, sf001, workdir):
+    staged = os.path.join(workdir, "staged")
+    _split_into_files(spark, sf001, staged)
+    out = os.path.join(workdir, "distinct")
+    S.dedupe_lines(S.read_line_files(spark, staged + "/*", max_files_per_trigger=1), out, workdir + "/ck")
+    lines = spark.read.parquet(os.path.join(sf001, "event_lines.parquet"))
+    assert spark.read.parquet(out).count() == lines.select("file_path", "line_no").distinct().count()
+
+
+@pytest.mark.parametrize(
+    "number, text",
+    [(1e-12, "0.000000000001"), (0.00012345678912345, "0.00012345678912345"), (12345678.25, "12345678.25"), (1e30, "1" + "0" * 30 + ".0"), (-2.5e9, "-2500000000.0"), (0.5, "0.5")],
+)
+def test_point_numbers_are_exact(spark, number, text):
+    row = spark.createDataFrame([(number,)], "n double").select(P._shortest_double(F.col("n"))).first()
+    assert row[0] == text and float(row[0]) == number
+
+
+def test_only_whole_json_objects_count(spark):
+    # Made-up lines: one object, trailing text, two objects, a broken one.
+    lines = spark.createDataFrame([('{"a":1}',), ('{"a":1} x',), ('{"a":1},{"a":2}',), ('{"a":',)], "value string")
+    assert [r[0] for r in lines.select(D.object_keys(F.col("value"))).collect()] == [["a"], None, None, None]
+
+
+def test_topic_records_feed_decoding(spark, sf001):
+    lines = spark.read.parquet(os.path.join(sf001, "event_lines.parquet"))
+    records = lines.select(
+        F.col("value").cast("binary").alias("value"), F.lit("finance").alias("topic"), F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"), F.col("arrived_at").alias("timestamp"),
+    )
+    events, _ = D.decode_events(S.kafka_records_to_lines(records))
+    assert events.count() == D.decode_events(lines)[0].count()
+
+
 def test_stream_restart_equals_batch(spark, sf001, workdir):
     """Half the files, stop, the rest, restart from the checkpoint: no loss, no double count."""
     staged = os.path.join(workdir, "staged")
