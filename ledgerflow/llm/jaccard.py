@@ -29,8 +29,8 @@ from ledgerflow.llm.words import mix, sequences, span_hashes, prefix_sums, word_
 from ledgerflow.operators.linkage import linked_groups
 from ledgerflow.session import stored
 
-LOCALLY_COMMON = 4
-COMMON_SHINGLES = 1_000_000
+LOCALLY_COMMON = 2
+COMMON_SHINGLES = 4_000_000
 PARTNERS_TOGETHER = 500
 SHINGLES_IN_BUCKET = 4
 FULL = 255
@@ -212,8 +212,8 @@ def similar_groups(docs: DataFrame, length: int = 4, percent: int = 85, id_colum
 
 def _links(docs: DataFrame, described: DataFrame, names: DataFrame, length: int, percent: int) -> DataFrame:
     """(src, dst) links that connect every group of similar sets, each set named by its hash."""
-    total = described.agg(F.count("*"), F.sum("n")).first()
-    least = max(50, total[0] // 1000, (total[1] or 0) // COMMON_SHINGLES)
+    total = described.agg(F.sum("n")).first()
+    least = max(16, (total[0] or 0) // COMMON_SHINGLES)
     often = described.select(F.explode("common").alias("c")).groupBy("c.shingle").agg(F.sum("c.n").alias("n")).where(F.col("n") >= least)
     common = np.sort(often.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
 

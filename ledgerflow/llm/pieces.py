@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from ledgerflow.llm.batches import with_columns
 
 SPACE = "▁"
-MEMO_WORDS = 1_000_000
-MEMO_PAIRS = 1_000_000
+MEMO_WORDS = 500_000
+MEMO_PAIRS = 400_000
 START = -float("inf")
 
 
