@@ -11,6 +11,8 @@ any link is missing, computes the products for all of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +31,8 @@ SLACK = 1.2
 BEAM = 8
 AUDITED = 32
 BLOCK = 256
+EDGES = 1 << 20
+PRODUCTS = 1 << 16
 
 
 def prune(vectors: np.ndarray) -> np.ndarray:
@@ -61,7 +65,24 @@ def prune(vectors: np.ndarray) -> np.ndarray:
     return out
 
 
-def range_search(vectors: np.ndarray, lists: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+class Graph:
+    """Neighbour lists laid end to end: those of row i lie from ``starts[i]`` to ``starts[i + 1]``."""
+
+    def __init__(self, lists: list[list[int]]):
+        self.starts = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int64)
+        self.ends = np.fromiter((i for x in lists for i in x), np.int64, self.starts[-1])
+
+    def step(self, who: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(who, neighbour) for every neighbour of ``rows``, about EDGES at a time, so that busy rows don't fill the memory."""
+        counts = self.starts[rows + 1] - self.starts[rows]
+        cuts = np.flatnonzero(np.diff(np.cumsum(counts) // EDGES)) + 1
+        for part in np.split(np.arange(len(rows)), cuts):
+            n = counts[part]
+            at = np.repeat(self.starts[rows[part]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            yield np.repeat(who[part], n), self.ends[at]
+
+
+def range_search(vectors: np.ndarray, graph: Graph, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """(query, row) pairs of rows at ``least`` similar to the query rows, walking the neighbour lists.
 
     Starts are the medoid and the query's own place in the graph.
@@ -72,29 +93,32 @@ def range_search(vectors: np.ndarray, lists: np.ndarray, queries: np.ndarray, le
     everyone = np.arange(len(queries))
 
     def reach(who: np.ndarray, rows: np.ndarray) -> None:
-        keys = np.unique((who * len(vectors) + rows)[rows >= 0])
-        keys = keys[~seen.ravel()[keys]]
+        keys = who * len(vectors) + rows
+        keys = np.unique(keys[~seen.ravel()[keys]])
         seen.ravel()[keys] = open_.ravel()[keys] = True
         who, rows = np.divmod(keys, len(vectors))
-        similar[who, rows] = np.einsum("nd,nd->n", vectors[queries[who]], vectors[rows])
+        for at in range(0, len(keys), PRODUCTS):
+            w, r = who[at : at + PRODUCTS], rows[at : at + PRODUCTS]
+            similar[w, r] = np.einsum("nd,nd->n", vectors[queries[w]], vectors[r])
+
+    def expand(who: np.ndarray, rows: np.ndarray) -> None:
+        open_[who, rows] = False
+        for near in graph.step(who, rows):
+            reach(*near)
 
     medoid = int((vectors @ vectors.mean(0)).argmax())
     reach(np.concatenate([everyone, everyone]), np.concatenate([queries, np.full(len(queries), medoid)]))
     while True:
         best = np.argpartition(-similar, min(BEAM, len(vectors)) - 1, axis=1)[:, :BEAM]
         ready = np.take_along_axis(open_, best, 1)
-        who = np.repeat(everyone, ready.sum(1))
-        rows = best[ready]
-        if not len(who):
+        if not ready.any():
             break
-        open_[who, rows] = False
-        reach(np.repeat(who, lists.shape[1]), lists[rows].ravel())
+        expand(np.repeat(everyone, ready.sum(1)), best[ready])
     while True:
         who, rows = np.nonzero(open_ & (similar >= least))
         if not len(who):
             break
-        open_[who, rows] = False
-        reach(np.repeat(who, lists.shape[1]), lists[rows].ravel())
+        expand(who, rows)
     return np.nonzero(similar >= least)
 
 
@@ -117,20 +141,18 @@ def _search(least: float):
         clusters, chunks, copies = _matrix(rows["clusters"]), rows["chunk"].to_numpy(), rows["copies"].to_numpy()
         unit = (rows["cluster"][0].as_py(), rows["lo"][0].as_py(), rows["hi"][0].as_py())
         place = {n: i for i, n in enumerate(nodes.tolist())}
-        near = [[place[n] for n in row or () if n in place] for row in rows["near"].to_pylist()]
-        lists = np.full((len(nodes), max(1, max(map(len, near)))), -1, np.int64)
-        for i, row in enumerate(near):
-            lists[i, : len(row)] = row
+        graph = Graph([[place[n] for n in row or () if n in place] for row in rows["near"].to_pylist()])
         audit, complete = np.linspace(0, len(nodes) - 1, min(AUDITED, len(nodes))).astype(np.int64), True
-        found = [range_search(vectors, lists, audit, least - 1e-6)]
+        found = [range_search(vectors, graph, audit, least - 1e-6)]
         complete = len(found[0][0]) == np.count_nonzero(vectors[audit] @ vectors.T >= least - 1e-6)
         pairs = []
         for at in range(0, len(nodes), BLOCK):
             block = np.arange(at, min(at + BLOCK, len(nodes)))
-            who, row = range_search(vectors, lists, block, least - 1e-6) if complete else np.nonzero(vectors[block] @ vectors.T >= least - 1e-6)
+            who, row = range_search(vectors, graph, block, least - 1e-6) if complete else np.nonzero(vectors[block] @ vectors.T >= least - 1e-6)
             who = block[who]
-            keep = (who != row) & (np.einsum("nd,nd->n", vectors[who], vectors[row]) >= least)
-            pairs.append((who[keep], row[keep]))
+            exact = [np.einsum("nd,nd->n", vectors[who[i : i + PRODUCTS]], vectors[row[i : i + PRODUCTS]]) for i in range(0, len(who), PRODUCTS)]
+            keep = (who != row) & (np.concatenate([np.zeros(0), *exact]) >= least)
+            pairs.append((who[keep].astype(np.int32), row[keep].astype(np.int32)))
         a, b = np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
 
         shared = np.where((clusters[a][:, :, None] == clusters[b][:, None, :]).any(2), clusters[a], np.iinfo(np.int64).max).min(1)
