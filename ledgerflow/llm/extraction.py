@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import rows_from, with_columns
+from ledgerflow.session import stored
 
 MIN_PAGES = 5
 MIN_SHARE = 0.1
@@ -166,7 +167,8 @@ def extract_main_text(pages: DataFrame, keep: list[str] | None = None) -> DataFr
     replaced.
     """
     hosted = pages.withColumn("_host", F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1), F.lit(""))))
-    templates = site_templates(hosted.select(F.col("_host").alias("host"), "html"))
+    # Stored first, so that their real size decides whether pages must be shuffled to meet them.
+    templates = stored(site_templates(hosted.select(F.col("_host").alias("host"), "html")), "templates")
     joined = hosted.join(templates.select(F.col("host").alias("_host"), F.col("templates").alias("_templates")), "_host", "left")
 
     def extract(htmls: pa.Array, known: pa.Array) -> list:
