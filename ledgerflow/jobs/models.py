@@ -25,5 +25,4 @@ def suspicious_transaction_model(spark: SparkSession, base_dir: str) -> DataFram
         [(model.holdout_auc, model.train_rows)], "holdout_auc double, train_rows long"
     ).coalesce(1).write.parquet(out + "/metrics")
     model.scores.write.parquet(out + "/scores")
-    model.release()
     return spark.read.parquet(out + "/scores")

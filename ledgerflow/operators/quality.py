@@ -4,11 +4,10 @@ Parquet tables cannot enforce NOT NULL, length, key or foreign-key
 constraints, so each constraint is a job that returns its violations.  A
 loader runs them before publishing and fails or quarantines.
 
-Scale notes: every check is one scan of the checked table.  Foreign keys are
-checked by first reducing the child's key column to its distinct values
-(partial aggregation), anti-joining those with the parent keys, and only then
-semi-joining the usually tiny set of missing keys back to the child rows, so
-the full child table is never shuffled.
+Scale notes: foreign keys are checked by first reducing the child's key columns
+to their distinct values, in one scan with partial aggregation.  Those without
+a parent are stored and joined back to the child rows; as long as they are few
+they are broadcast, and the child table is not shuffled.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerflow import schemas as S
 from ledgerflow.functions.calendar import Calendar
 from ledgerflow.functions.txn_types import is_known
+from ledgerflow.session import stored
 from ledgerflow.sources.tables import Warehouse
 
 
@@ -62,28 +62,23 @@ def orphaned_accounts(facts: DataFrame, accounts: DataFrame) -> DataFrame:
 # ---- column, key and reference constraints -------------------------------------------------
 
 
-def _column_checks(decl: S.Table, present: set[str]) -> list[Column]:
-    checks = []
+def _column_rules(decl: S.Table, present: set[str]) -> list[tuple[str, str, Column]]:
+    """(column, rule, whether a row breaks it) for the declared NOT NULL and length constraints."""
+    rules = []
     for c in decl.columns:
-        if c.name not in present:
-            continue
-        if c.not_null:
-            checks.append(
-                F.when(F.col(c.name).isNull(), F.struct(F.lit(c.name).alias("column_name"), F.lit("not_null").alias("rule")))
-            )
-        if c.max_length is not None:
-            checks.append(
-                F.when(
-                    F.length(F.col(c.name)) > c.max_length,
-                    F.struct(F.lit(c.name).alias("column_name"), F.lit("too_long").alias("rule")),
-                )
-            )
-    return checks
+        if c.name in present and c.not_null:
+            rules.append((c.name, "not_null", F.col(c.name).isNull()))
+        if c.name in present and c.max_length is not None:
+            rules.append((c.name, "too_long", F.coalesce(F.length(F.col(c.name)) > c.max_length, F.lit(False))))
+    return rules
 
 
 def column_violations_of(name: str, df: DataFrame, decl: S.Table) -> DataFrame:
     """NOT NULL and length violations of one table, one row per row and broken rule."""
-    checks = _column_checks(decl, set(df.columns))
+    checks = [
+        F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
+        for column, rule, broken in _column_rules(decl, set(df.columns))
+    ]
     failed = F.filter(F.array(*checks), lambda x: x.isNotNull())
     return (
         df.select(
@@ -125,51 +120,70 @@ def key_violations(wh: Warehouse) -> DataFrame:
     return _union(frames)
 
 
+def missing_keys(child: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """(column_name, value): non-null values of the columns named in ``parents`` that their parent lacks.
+
+    ``parents`` maps a column to a DataFrame whose only column holds its valid
+    keys.  One scan of ``child`` reduces all columns to their distinct values.
+    The result is stored, so that its real size, usually tiny, decides how a
+    later join with the child runs.
+    """
+    keys = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("value")) for c in parents])
+    used = child.select(F.explode(keys).alias("k")).select("k.*").where(F.col("value").isNotNull()).distinct()
+    known = _union([p.select(F.lit(c).alias("column_name"), F.col(p.columns[0]).cast("bigint").alias("value")) for c, p in parents.items()])
+    return stored(used.join(known, ["column_name", "value"], "left_anti"), "missing-keys")
+
+
 def missing_parent_rows(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
     """Rows of ``child`` whose non-null ``column`` value is absent from ``parent_keys``' only column."""
-    parent = parent_keys.toDF(column)
-    missing = (
-        child.where(F.col(column).isNotNull())
-        .select(column)
-        .distinct()
-        .join(parent, column, "left_anti")
-    )
-    return child.join(missing, column, "left_semi")
+    missing = missing_keys(child, {column: parent_keys}).select(F.col("value").alias(column))
+    return child.join(missing, column, "left_semi").select(*child.columns)
+
+
+def _foreign_keys(wh: Warehouse, cal: Calendar) -> dict[str, tuple[dict[str, DataFrame], dict[str, Column]]]:
+    """By table role: columns looked up in a parent table, and columns whose valid keys an expression knows."""
+    accounts = wh.account.select("account_id")
+    return {
+        "account": ({"customer_id": wh.customer.select("customer_id")}, {}),
+        "transactions": (
+            {"account_id": accounts, "branch_id": wh.branch.select("branch_id")},
+            {"transaction_date_id": cal.covers(F.col("transaction_date_id")), "transaction_type_id": is_known(F.col("transaction_type_id"))},
+        ),
+        "balances": ({"account_id": accounts}, {"date_id": cal.covers(F.col("date_id"))}),
+    }
 
 
-def _fk_rows(name: str, rows: DataFrame, column: str, first: str) -> DataFrame:
-    return rows.select(
-        F.lit(name).alias("table_name"),
-        F.col(first).cast("bigint").alias("row_id"),
-        F.lit(column).alias("column_name"),
-        F.col(column).cast("bigint").alias("value"),
-    )
+def _finding(rule: str, column: str, broken: Column, value: Column | None = None) -> Column:
+    """One check of a row; a null ``broken`` leaves it to the lookup of ``value``."""
+    value = F.lit(None) if value is None else value
+    return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), value.cast("bigint").alias("value"), broken.alias("broken"))
+
+
+def _findings(df: DataFrame, checks: list[Column], looked_up: dict[str, DataFrame], known: dict[str, Column]) -> DataFrame:
+    """(row_id, rule, column_name, value) of every broken check, from one pass over ``df`` besides the key lookup."""
+    checks = [
+        *checks,
+        *[_finding("foreign_key", c, F.col(c).isNotNull() & ~valid, F.col(c)) for c, valid in known.items()],
+        *[_finding("foreign_key", c, F.when(F.col(c).isNull(), False), F.col(c)) for c in looked_up],
+    ]
+    open_checks = F.filter(F.array(*checks), lambda x: F.coalesce(x["broken"], F.lit(True)))
+    rows = df.select(F.col(df.columns[0]).alias("row_id"), F.explode(open_checks).alias("f")).select("row_id", "f.*")
+    if looked_up:
+        missing = missing_keys(df, looked_up).withColumn("missing", F.lit(True))
+        rows = rows.join(missing, ["column_name", "value"], "left").where(F.col("broken") | F.col("missing"))
+    return rows.select("row_id", "rule", "column_name", "value")
 
 
 def foreign_key_violations(wh: Warehouse, cal: Calendar) -> DataFrame:
     """Rows whose non-null foreign key has no parent (null keys pass)."""
-    t, b, a = wh.transactions, wh.balances, wh.account
-    tn, bn, an = wh.name_of("transactions"), wh.name_of("balances"), wh.name_of("account")
-    frames = [
-        _fk_rows(an, missing_parent_rows(a, "customer_id", wh.customer.select("customer_id")), "customer_id", a.columns[0]),
-        _fk_rows(
-            tn,
-            t.where(F.col("transaction_date_id").isNotNull() & ~cal.covers(F.col("transaction_date_id"))),
-            "transaction_date_id",
-            t.columns[0],
-        ),
-        _fk_rows(tn, missing_parent_rows(t, "account_id", a.select("account_id")), "account_id", t.columns[0]),
-        _fk_rows(tn, missing_parent_rows(t, "branch_id", wh.branch.select("branch_id")), "branch_id", t.columns[0]),
-        _fk_rows(
-            tn,
-            t.where(F.col("transaction_type_id").isNotNull() & ~is_known(F.col("transaction_type_id"))),
-            "transaction_type_id",
-            t.columns[0],
-        ),
-        _fk_rows(bn, missing_parent_rows(b, "account_id", a.select("account_id")), "account_id", b.columns[0]),
-        _fk_rows(bn, b.where(F.col("date_id").isNotNull() & ~cal.covers(F.col("date_id"))), "date_id", b.columns[0]),
-    ]
-    return _union(frames)
+    return _union(
+        [
+            _findings(wh.tables()[role], [], *keys).select(
+                F.lit(wh.name_of(role)).alias("table_name"), F.col("row_id").cast("bigint").alias("row_id"), "column_name", "value"
+            )
+            for role, keys in _foreign_keys(wh, cal).items()
+        ]
+    )
 
 
 def zero_amounts(facts: DataFrame) -> DataFrame:
@@ -178,27 +192,24 @@ def zero_amounts(facts: DataFrame) -> DataFrame:
 
 
 def quality_quarantine_report(wh: Warehouse, cal: Calendar) -> DataFrame:
-    """Distinct flagged rows per table and rule, over every constraint."""
-    columns = column_violations(wh).select("table_name", "rule", "row_id")
-    dup_rows = []
+    """Distinct flagged rows per table and rule, over every constraint.
+
+    Each table is read three times: for its distinct foreign keys, for all
+    checks of a row at once, and for repeated primary keys.
+    """
+    foreign = _foreign_keys(wh, cal)
+    roles = {wh.name_of(role): role for role in wh.tables()}
+    flagged = []
     for name, df, decl in declared_tables(wh):
         first = df.columns[0]
+        checks = [_finding(rule, column, broken) for column, rule, broken in _column_rules(decl, set(df.columns))]
+        if decl is S.FACT_TRANSACTIONS:
+            checks.append(_finding("zero_amount", "amount", F.coalesce(F.col("amount") == 0, F.lit(False))))
+        found = [_findings(df, checks, *foreign.get(roles[name], ({}, {}))).select("rule", "row_id")]
         for key in _key_constraints(decl):
-            holders = df.join(colliding_keys(df, key).select(*key), list(key), "left_semi")
-            dup_rows.append(
-                holders.select(
-                    F.lit(name).alias("table_name"),
-                    F.lit("duplicate_key").alias("rule"),
-                    F.col(first).cast("string").alias("row_id"),
-                )
-            )
-    fks = foreign_key_violations(wh, cal).select(
-        "table_name", F.lit("foreign_key").alias("rule"), F.col("row_id").cast("string").alias("row_id")
-    )
-    zeros = zero_amounts(wh.transactions).select(
-        F.lit(wh.name_of("transactions")).alias("table_name"),
-        F.lit("zero_amount").alias("rule"),
-        F.col("transaction_id").cast("string").alias("row_id"),
-    )
-    flagged = _union([columns, *dup_rows, fks, zeros])
-    return flagged.groupBy("table_name", "rule").agg(F.countDistinct("row_id").alias("bad_rows"))
+            holders = colliding_keys(df, key)
+            if key != (first,):
+                holders = df.join(holders.select(*key), list(key), "left_semi")
+            found.append(holders.select(F.lit("duplicate_key").alias("rule"), F.col(first).alias("row_id")))
+        flagged.append(_union(found).select(F.lit(name).alias("table_name"), "rule", F.col("row_id").cast("string").alias("row_id")))
+    return _union(flagged).groupBy("table_name", "rule").agg(F.countDistinct("row_id").alias("bad_rows"))

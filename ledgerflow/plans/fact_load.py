@@ -17,29 +17,22 @@ from pyspark.sql import types as T
 from ledgerflow import schemas as S
 from ledgerflow.functions.calendar import Calendar
 from ledgerflow.functions.txn_types import is_known
+from ledgerflow.operators.quality import missing_keys
+from ledgerflow.session import stored
 from ledgerflow.sources.commits import CommitLog, new_run_id
 
 FACTS = "fact_transactions"
 QUARANTINE = "fact_transactions_quarantine"
 
 
-def _missing_keys(facts: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """Distinct non-null keys of ``facts`` with no parent, flagged."""
-    return (
-        facts.where(F.col(column).isNotNull())
-        .select(column)
-        .distinct()
-        .join(parent.toDF(column), column, "left_anti")
-        .withColumn(f"_missing_{column}", F.lit(True))
-    )
-
-
 def flag_violations(facts: DataFrame, accounts: DataFrame, branches: DataFrame, cal: Calendar) -> DataFrame:
     """The fact rows with an array ``broken_rules`` of the constraints each breaks."""
     cols = facts.columns
-    flagged = facts.join(
-        _missing_keys(facts, "account_id", accounts.select("account_id")), "account_id", "left"
-    ).join(_missing_keys(facts, "branch_id", branches.select("branch_id")), "branch_id", "left")
+    missing = missing_keys(facts, {"account_id": accounts.select("account_id"), "branch_id": branches.select("branch_id")})
+    flagged = facts
+    for key in ("account_id", "branch_id"):
+        unknown = missing.where(F.col("column_name") == key).select(F.col("value").alias(key), F.lit(True).alias(f"_missing_{key}"))
+        flagged = flagged.join(unknown, key, "left")
     date_id, type_id = F.col("transaction_date_id"), F.col("transaction_type_id")
     rules = F.array(
         F.when(F.col("amount") == 0, F.lit("zero_amount")),
@@ -55,10 +48,13 @@ def flag_violations(facts: DataFrame, accounts: DataFrame, branches: DataFrame,
 def warehouse_fact_load(
     facts: DataFrame, accounts: DataFrame, branches: DataFrame, cal: Calendar, store: CommitLog
 ) -> DataFrame:
-    """Load valid, new facts partitioned by date key; quarantine the rest. Returns the loaded table."""
+    """Load valid, new facts partitioned by date key; quarantine the rest. Returns the loaded table.
+
+    A row that an earlier run quarantined for the same rules is not quarantined again.
+    """
     facts = facts.select(*S.FACT_TRANSACTIONS.names)
     cols = facts.columns
-    flagged = flag_violations(facts, accounts, branches, cal)
+    flagged = stored(flag_violations(facts, accounts, branches, cal), "flagged")
     valid = flagged.where(F.size("broken_rules") == 0).drop("broken_rules")
     rejected = flagged.where(F.size("broken_rules") > 0)
     # One copy per transaction id; copies of an id are identical, min() picks one deterministically.
@@ -82,7 +78,10 @@ def warehouse_fact_load(
     )
     run = new_run_id()
     store.write(FACTS, run, laid_out, partition_by=["transaction_date_id"])
-    store.write(QUARANTINE, run, rejected.unionByName(duplicates))
+    rejects = rejected.unionByName(duplicates)
+    row_hash = F.xxhash64(*rejects.columns).alias("_row")
+    held_before = quarantined(store, facts.schema).select(row_hash).distinct()
+    store.write(QUARANTINE, run, rejects.select("*", row_hash).join(held_before, "_row", "left_anti").drop("_row"))
     store.commit(run, [FACTS, QUARANTINE])
     return store.read_all(FACTS, facts.schema).select(*cols)
 

@@ -21,8 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import Calendar
+from ledgerflow.session import stored
 from ledgerflow.sources.tables import Warehouse
 
+MAX_LABELLED = 1_000_000
+
 log = logging.getLogger(__name__)
 
 CATEGORICAL = ("type_key", "account_type", "risk_level", "segment", "processing_hour")
@@ -80,27 +83,26 @@ class SuspicionModel:
     scores: DataFrame
     holdout_auc: float
     train_rows: int
-    features: DataFrame  # cached while the scores are lazy; release() once they are written
 
-    def release(self) -> None:
-        self.features.unpersist()
 
+def train_and_score(features: DataFrame, seed: int = 7, max_labelled: int = MAX_LABELLED) -> SuspicionModel:
+    """Fit on labelled, non-held-out rows; score every row; AUC on labelled held-out rows.
 
-def train_and_score(features: DataFrame, seed: int = 7) -> SuspicionModel:
-    """Fit on labelled, non-held-out rows; score every row; AUC on labelled held-out rows."""
-    features = features.persist()
+    About ``max_labelled`` labelled rows at most, drawn by a hash of the
+    transaction id, are used to fit and to measure.  Every row is scored.
+    """
     labelled = features.where(F.col("label").isNotNull())
-    train = labelled.where(~holdout_rule(F.col("transaction_id")))
-    holdout = labelled.where(holdout_rule(F.col("transaction_id")))
+    share = min(1.0, max_labelled / max(labelled.count(), 1))
+    drawn = F.pmod(F.xxhash64(F.col("transaction_id")), F.lit(1 << 30)) < int(share * (1 << 30))
+    sample = stored(labelled.where(drawn), "labelled")
+    train = sample.where(~holdout_rule(F.col("transaction_id")))
     model = _pipeline(seed).fit(train)
-    scored = model.transform(features).select(
-        "transaction_id", "label", vector_to_array("probability").getItem(1).alias("score")
-    )
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC").evaluate(
-        scored.join(holdout.select("transaction_id"), "transaction_id", "left_semi")
-    )
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return model.transform(rows).select("transaction_id", "label", vector_to_array("probability").getItem(1).alias("score"))
+
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC")
+    auc = evaluator.evaluate(scored(sample.where(holdout_rule(F.col("transaction_id")))))
     n_train = train.count()
     log.info("suspicion model: %d training rows, held-out AUC %.4f", n_train, auc)
-    return SuspicionModel(
-        scores=scored.select("transaction_id", "score"), holdout_auc=auc, train_rows=n_train, features=features
-    )
+    return SuspicionModel(scores=scored(features).select("transaction_id", "score"), holdout_auc=auc, train_rows=n_train)
