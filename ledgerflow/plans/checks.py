@@ -12,13 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow import schemas as S
 from ledgerflow.functions.calendar import Calendar
-from ledgerflow.plans.warehouse import quality_rules, refresh_monthly_summary
+from ledgerflow.plans.warehouse import quality_rules, refresh_monthly_summary, warehouse_tables
 from ledgerflow.sources.commits import CommitLog
 from ledgerflow.sources.tables import Warehouse
 
@@ -54,14 +54,8 @@ def load_registry(spark: SparkSession, store: CommitLog) -> DataFrame:
     return store.read_latest(REGISTRY, S.DATA_QUALITY_CHECKS.schema)
 
 
-def run_quality_checks(spark: SparkSession, wh: Warehouse, store: CommitLog, run_at: dt.datetime) -> DataFrame:
-    """Run every registered rule, record last run and result, return one row per rule.
-
-    A rule whose SQL fails raises, and the registry is then left unchanged.
-    """
-    bind_warehouse_names(wh)
-    # The registry holds one row per rule: a handful of rows of metadata.
-    rules = load_registry(spark, store).orderBy("check_id").collect()
+def _run_rules(spark: SparkSession, rules: list[Row], run_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Run every rule in one job; returns one result row per rule and the updated registry."""
     counts = []
     for r in rules:
         outcome = spark.sql(r["check_query"])
@@ -80,8 +74,32 @@ def run_quality_checks(spark: SparkSession, wh: Warehouse, store: CommitLog, run
         [(r["check_id"], r["check_name"], r["check_query"], r["severity"], run_at, measured[r["check_id"]] == 0) for r in rules],
         S.DATA_QUALITY_CHECKS.schema,
     )
+    return spark.createDataFrame(results, RESULT_SCHEMA), updated
+
+
+def run_quality_checks(spark: SparkSession, wh: Warehouse, store: CommitLog, run_at: dt.datetime) -> DataFrame:
+    """Run every registered rule, record last run and result, return one row per rule.
+
+    A rule whose SQL fails raises, and the registry is then left unchanged.
+    """
+    bind_warehouse_names(wh)
+    # The registry holds one row per rule: a handful of rows of metadata.
+    results, updated = _run_rules(spark, load_registry(spark, store).orderBy("check_id").collect(), run_at)
     store.replace(REGISTRY, updated)
-    return spark.createDataFrame(results, RESULT_SCHEMA)
+    return results
+
+
+def run_warehouse_checks(spark: SparkSession, database: str, run_at: dt.datetime) -> DataFrame:
+    """As :func:`run_quality_checks`, with the rules and tables of the warehouse in ``database``.
+
+    Rules added to its ``data_quality_checks`` table are run too, and every
+    result is stored there.
+    """
+    bind_warehouse_names(warehouse_tables(spark, database))
+    registry = f"`{database}`.`{REGISTRY}`"
+    results, updated = _run_rules(spark, spark.table(registry).orderBy("check_id").collect(), run_at)
+    updated.coalesce(1).write.insertInto(registry, overwrite=True)
+    return results
 
 
 def warehouse_nightly_checks(

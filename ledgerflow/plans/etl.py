@@ -13,12 +13,15 @@ import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators import cleaning as C
+from ledgerflow.schemas import CUSTOMERS_TABLE_SCHEMA
 from ledgerflow.sources.commits import CommitLog, new_run_id
+from ledgerflow.sources.customers import import_customers, read_customer_csv
+from ledgerflow.sources.tables import overwrite_dimension
 
 log = logging.getLogger(__name__)
 
@@ -130,3 +133,15 @@ def run_etl(
         row_counts=counts,
         elapsed_seconds=elapsed,
     )
+
+
+def onboard_customer_files(spark: SparkSession, uploads: str, customers: str, dimension: str) -> DataFrame:
+    """Import the CSV files under ``uploads`` into the table at ``customers``, then rebuild the dimension at ``dimension``.
+
+    One dimension row per customer row: the id as text, missing names, emails
+    and phones filled with their defaults.
+    """
+    import_customers(read_customer_csv(spark, uploads), customers)
+    table = spark.read.schema(CUSTOMERS_TABLE_SCHEMA).parquet(customers)
+    filled = C.fill_customer_defaults(table.withColumn("customer_id", F.col("customer_id").cast("string")))
+    return overwrite_dimension(filled, dimension)

@@ -3,6 +3,8 @@ summary views, fact layout and type conforming."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ledgerflow.sources.tables import Warehouse
 
 SCHEMA_VERSION = "1.0.0"
 SCHEMA_DESCRIPTION = "Initial star schema implementation"
+STORED_SUMMARY = "mv_monthly_transaction_summary"
 
 
 def _sql_string(text: str) -> str:
@@ -98,6 +101,59 @@ def create_warehouse(spark: SparkSession, database: str, location: str) -> DataF
     return spark.table(versions)
 
 
+def warehouse_tables(spark: SparkSession, database: str) -> Warehouse:
+    """The five loaded tables of the warehouse in ``database``."""
+    names = {
+        "branch": S.DIM_BRANCH.name,
+        "customer": S.DIM_CUSTOMER.name,
+        "account": S.DIM_ACCOUNT.name,
+        "transactions": S.FACT_TRANSACTIONS.name,
+        "balances": S.FACT_ACCOUNT_BALANCES.name,
+    }
+    return Warehouse(**{role: spark.table(f"`{database}`.`{name}`") for role, name in names.items()}, names=tuple(names.items()))
+
+
+# View name -> its query; {db} is the quoted database name.
+VIEWS = {
+    "vw_customer_masked": (
+        "SELECT customer_id, first_name, last_name, '***-**-' || right(ssn_encrypted, 4) AS ssn_masked, "
+        "email, customer_since, segment, risk_level FROM {db}.dim_customer"
+    ),
+    "vw_transaction_summary": (
+        "WITH holders AS (SELECT account_id, account_number, last_name || ', ' || first_name AS customer_name "
+        "FROM {db}.dim_account JOIN {db}.dim_customer USING (customer_id)) "
+        "SELECT full_date, account_number, customer_name, type_name, amount, balance_after, branch_name "
+        "FROM {db}.fact_transactions JOIN holders USING (account_id) JOIN {db}.dim_branch USING (branch_id) "
+        "JOIN {db}.dim_transaction_type USING (transaction_type_id) JOIN {db}.dim_date ON date_id = transaction_date_id"
+    ),
+}
+
+
+def set_up_warehouse(spark: SparkSession, database: str, location: str, cal: Calendar) -> DataFrame:
+    """Create the warehouse and make it ready for reports; returns (object_name, row_count).
+
+    On top of :func:`create_warehouse` it fills the calendar and the
+    transaction types, defines the masked customer view and the transaction
+    summary view, and stores the monthly summary.  Running it again refreshes
+    these and leaves loaded tables and added rules as they are.
+    """
+    create_warehouse(spark, database, location)
+    db = f"`{database}`"
+    cal.dimension(spark).select(*S.DIM_DATE.names).coalesce(1).write.insertInto(f"{db}.{S.DIM_DATE.name}", overwrite=True)
+    types = transaction_type_dimension(spark).select(*S.DIM_TRANSACTION_TYPE.names)
+    types.coalesce(1).write.insertInto(f"{db}.{S.DIM_TRANSACTION_TYPE.name}", overwrite=True)
+    for name, query in VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS {query.format(db=db)}")
+    summary = monthly_transaction_summary(warehouse_tables(spark, database), cal)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in summary.schema)
+    path = _sql_string(f"{location.rstrip('/')}/{STORED_SUMMARY}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{STORED_SUMMARY} ({columns}) USING parquet LOCATION {path}")
+    summary.write.insertInto(f"{db}.{STORED_SUMMARY}", overwrite=True)
+    objects = [*(t.name for t in (*S.STAR_TABLES, *S.METADATA_TABLES)), *VIEWS, STORED_SUMMARY]
+    counts = [spark.table(f"{db}.{o}").agg(F.lit(o).alias("object_name"), F.count("*").alias("row_count")) for o in objects]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def load_calendar(spark: SparkSession, cal: Calendar, target: str, facts: list[tuple[DataFrame, str]] = ()):
     """Write the calendar to ``target``; return it with a report of fact date ids it lacks.
 

@@ -1,6 +1,7 @@
 """ETL steps and runs against DuckDB SQL, and hand-made dirty inputs."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -179,3 +180,18 @@ def test_documents_from_a_json_export(spark, sf001, workdir):
     docs.write.json(workdir + "/export")
     back = scan_documents(spark, workdir + "/export", fmt="json")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, docs.collect()))
+
+
+def test_csv_files_are_imported_in_file_order(spark, workdir):
+    # Made-up uploads: quoted commas, quotes, backslashes and line breaks belong to the field.
+    header = "full_name,email,phone,created_at\n"
+    for name, rows in {"b.csv": "Zoe,z@x.org,007,2024-01-02\n", "a.csv": '"Li, ""Al""\nJr",,\\1 ,\n Bo ,b@x.org,5,01/02/2024\n'}.items():
+        os.makedirs(workdir + "/up", exist_ok=True)
+        with open(f"{workdir}/up/{name}", "w") as f:
+            f.write(header + rows)
+    got = Cu.import_customers(Cu.read_customer_csv(spark, workdir + "/up"), workdir + "/customers").orderBy("customer_id").collect()
+    assert [(r["customer_id"], r["full_name"], r["email"], r["phone"]) for r in got] == [
+        (1, 'Li, "Al"\nJr', None, "\\1 "),
+        (2, " Bo ", "b@x.org", "5"),
+        (3, "Zoe", "z@x.org", "007"),
+    ]

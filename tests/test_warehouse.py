@@ -6,7 +6,9 @@ import pytest
 
 from ledgerflow.functions.calendar import Calendar
 from ledgerflow.jobs import warehouse as J
+from ledgerflow.plans.checks import run_warehouse_checks
 from ledgerflow.plans.sql import reference_sql
+from ledgerflow.plans.warehouse import set_up_warehouse
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 JOBS = [
@@ -123,3 +125,13 @@ def test_layout_partitions_by_date_and_sorts_by_account(spark, sf001, workdir):
                 ids = [a for a in pq.read_table(os.path.join(workdir, "facts", folder, f)).column("account_id").to_pylist()]
                 nonnull = [a for a in ids if a is not None]
                 assert nonnull == sorted(nonnull)
+
+
+def test_added_rule_runs_and_its_result_is_stored(spark, workdir):
+    set_up_warehouse(spark, "ledger_rules", workdir, Calendar.years_to("2024-12-31"))
+    spark.sql("INSERT INTO ledger_rules.data_quality_checks VALUES (4, 'Days', 'SELECT count(*) FROM ledger_rules.dim_date', 'LOW', NULL, NULL)")
+    set_up_warehouse(spark, "ledger_rules", workdir, Calendar.years_to("2024-12-31"))
+    results = run_warehouse_checks(spark, "ledger_rules", dt.datetime(2025, 1, 1)).collect()
+    assert {r["check_id"]: r["violations"] for r in results} == {1: 0, 2: 0, 3: 0, 4: 1828}
+    held = {r["check_id"]: r["last_result"] for r in spark.table("ledger_rules.data_quality_checks").collect()}
+    assert held == {1: True, 2: True, 3: True, 4: False}
