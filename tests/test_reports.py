@@ -1,4 +1,6 @@
-"""Reports against independently written DuckDB SQL over the same tables."""
+"""Reports against independently written DuckDB SQL over the same tables; test_hand_cases.py covers those without SQL."""
+
+import statistics
 
 import pytest
 
@@ -11,19 +13,13 @@ REPORTS = [
     "daily_volume_by_type",
     "monthly_trends",
     "regional_patterns",
-    "top_customers",
     "suspicious_activity",
-    "balance_distribution",
-    "branch_performance",
     "branch_performance_balances_once",
-    "customer_segments",
     "customer_segments_balances_once",
     "customer_lifetime_value",
     "customer_lifetime_value_balances_once",
-    "dormant_accounts",
     "account_type_performance",
     "account_type_performance_balances_once",
-    "cross_sell",
     "customer_portfolio",
     "customer_masked",
     "transaction_summary",
@@ -43,8 +39,8 @@ def test_report_matches_sql(spark, name, folder, request):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_approx_median_rank_bound(spark, folder, request):
-    """The approximate median is a real balance whose rank is within 1% of the middle."""
+def test_medians(spark, folder, request):
+    """The exact median is that of all balances; the approximate one is a real balance whose rank is within 1% of the middle."""
     from pyspark.sql import functions as F
 
     base = request.getfixturevalue(folder)
@@ -63,6 +59,7 @@ def test_approx_median_rank_bound(spark, folder, request):
                 f"WHERE b.date_id = 1828 AND a.close_date IS NULL AND {cond}"
             ).fetchall()
         )
+        assert exact[t]["median_balance"] == pytest.approx(statistics.median(values))
         n = len(values)
         middle = (n + 1) / 2
         slack = max(1, 0.01 * n)
