@@ -56,6 +56,7 @@ def test_null_account_counts_as_orphan_but_not_as_foreign_key(spark):
 
 
 def test_fact_load_twice_adds_nothing_and_quarantines_with_rules(spark, sf001, workdir):
+    from ledgerflow import schemas as S
     from ledgerflow.jobs.reports import open_warehouse
     from ledgerflow.plans import fact_load as L
     from ledgerflow.sources.commits import CommitLog
@@ -63,10 +64,12 @@ def test_fact_load_twice_adds_nothing_and_quarantines_with_rules(spark, sf001, w
     wh, cal = open_warehouse(spark, sf001)
     store = CommitLog(spark, workdir)
     first = L.warehouse_fact_load(wh.transactions, wh.account, wh.branch, cal, store).count()
+    held = L.quarantined(store, S.FACT_TRANSACTIONS.schema).count()
     second = L.warehouse_fact_load(wh.transactions, wh.account, wh.branch, cal, store)
     assert second.count() == first
     assert second.select("transaction_id").distinct().count() == first
-    quarantine = L.quarantined(store, wh.transactions.select(*second.columns).schema)
+    quarantine = L.quarantined(store, S.FACT_TRANSACTIONS.schema)
+    assert quarantine.count() == held > 0
     rules = {r for row in quarantine.collect() for r in row["broken_rules"]}
     assert {"zero_amount", "unknown_account", "duplicate_id"} <= rules
 
