@@ -1,9 +1,11 @@
 """Near-duplicate embeddings, found by range search on a robust-pruned flat graph.
 
-Vectors of one label are clustered around sampled pivots, and each goes to its
-two nearest clusters.  Every cluster builds a graph whose edges are pruned so
-that they point in different directions; the neighbour lists a vector got in
-its clusters are united.  Each vector then searches its clusters greedily from
+Vectors of one label are clustered around sampled pivots that are not linked
+themselves, so a dense group stays together.  Each vector goes to as many of
+its nearest clusters as it takes for linked vectors to meet; a sample compared
+with all vectors of its label tells how many.  Every cluster builds a graph
+whose edges are pruned so that they point in different directions; the
+neighbour lists a vector got in its clusters are united.  Each vector then searches its clusters greedily from
 the medoid, and once inside the wanted range expands everything in range.
 Every task compares its search with exact products for some vectors and, if
 any link is missing, computes the products for all of them.
@@ -18,12 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.batches import with_columns
+from ledgerflow.llm.batches import rows_from, with_columns
 from ledgerflow.operators.linkage import linked_groups
 from ledgerflow.session import stored
 
 CLUSTER_ROWS = 2000
 PIVOTS = 4096
+WATCHED = 2048
+WIDEST = 16
+UNWATCHED = 4
+RECALL = 0.98
+SIMILAR_SIZE = 30
+PARTNERS = 512
 TASK_ROWS = 4000
 CANDIDATES = 48
 DEGREE = 16
@@ -155,8 +163,11 @@ def _search(least: float):
             pairs.append((who[keep].astype(np.int32), row[keep].astype(np.int32)))
         a, b = np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
 
-        shared = np.where((clusters[a][:, :, None] == clusters[b][:, None, :]).any(2), clusters[a], np.iinfo(np.int64).max).min(1)
-        counted = (shared == unit[0]) & ((chunks[a] != chunks[b]) | (unit[1] == unit[2]))
+        counted = (chunks[a] != chunks[b]) | (unit[1] == unit[2])
+        for at in range(0, len(a), PRODUCTS):
+            one, two = clusters[a[at : at + PRODUCTS]], clusters[b[at : at + PRODUCTS]]
+            shared = np.where((one[:, :, None] == two[:, None, :]).any(2), one, np.iinfo(np.int64).max).min(1)
+            counted[at : at + PRODUCTS] &= shared == unit[0]
         links = np.bincount(a[counted], copies[b][counted], len(nodes)).astype(np.int64)
         root, before = np.arange(len(nodes)), None
         while before is None or (root != before).any():
@@ -185,7 +196,7 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
     classes = rows.where("kind is not null").groupBy("kind").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     first = rows.join(classes, (rows["kind"] == classes["kind"]) & (rows["vec_id"] == classes["node"])).dropDuplicates(["node"])
     first = stored(first.select("node", "copies", F.struct("label", F.size("vector").alias("width")).alias("of"), "vector"), "vectors")
-    dealt = stored(_clustered(first), "clustered")
+    dealt = stored(_clustered(first, least), "clustered")
     groups = dealt.groupBy("cluster", "lo", "hi")
     edges = groups.applyInArrow(_build, "node long, near long")
     united = edges.groupBy("node").agg(F.collect_set("near").alias("near"))
@@ -205,31 +216,143 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
     )
 
 
-def _clustered(first: DataFrame) -> DataFrame:
-    """Unit vectors with their two nearest clusters, once for each task that compares them.
+def _by_kind(vectors: pa.Array, of: pa.Array) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
+    """((label, width), rows, unit vectors), at most BLOCK rows at a time."""
+    rows: dict[tuple, list[int]] = {}
+    for i, kind in enumerate(of.to_pylist()):
+        rows.setdefault((kind["label"], kind["width"]), []).append(i)
+    for kind, own in rows.items():
+        for at in range(0, len(own), BLOCK):
+            part = np.array(own[at : at + BLOCK])
+            yield kind, part, _unit(vectors.take(pa.array(part)).flatten().to_numpy(zero_copy_only=False).reshape(len(part), -1))
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors / np.abs(vectors).max(1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _drawn(first: DataFrame, share: float, seed: int, most: int) -> dict[tuple, tuple[np.ndarray, np.ndarray]]:
+    """Nodes and unit vectors of a sample by hash, for each label and width."""
+    sample = first.where(F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(1 << 30)) < int(share * (1 << 30))).limit(most)
+    found: dict[tuple, list] = {}
+    for r in sample.select("of.label", "of.width", "node", "vector").collect():
+        found.setdefault((r["label"], r["width"]), []).append((r["node"], r["vector"]))
+    return {k: (np.array([n for n, _ in v]), _unit(np.array([x for _, x in v]))) for k, v in found.items()}
+
+
+def _apart(vectors: np.ndarray, least: float) -> np.ndarray:
+    """The vectors without those linked to an earlier one that stays."""
+    kept: list[int] = []
+    for i, x in enumerate(vectors):
+        if not kept or (vectors[kept] @ x).max() < least:
+            kept.append(i)
+    return vectors[kept]
+
+
+def _nearest(vectors: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
+    return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :count]
+
+
+def _meeting(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """How many of their nearest pivots two vectors need until they share one, WIDEST + 1 if they share none."""
+    out = np.ones(len(one), np.int64)
+    apart = np.flatnonzero(one[:, 0] != two[:, 0])
+    places = np.arange(1, one.shape[1] + 1, dtype=np.int8)
+    needed = np.maximum(places[:, None], places)
+    for at in range(0, len(apart), PRODUCTS):
+        own = apart[at : at + PRODUCTS]
+        out[own] = np.where(one[own][:, :, None] == two[own][:, None, :], needed, np.int8(WIDEST + 1)).min((1, 2))
+    return out
+
+
+def _enough(counts: np.ndarray) -> int:
+    """Fewest clusters a vector with which RECALL of the links are found; ``counts[i, k]`` links of vector i need k clusters.
+
+    It must hold for all vectors, and for those with about as many links as
+    SIMILAR_SIZE others, so that a large group doesn't speak for small ones.
+    """
+    counts = counts[counts.sum(1) > 0]
+    sizes = np.log2(counts.sum(1)).astype(np.int64)
+    enough = 1
+    for own in [counts, *(counts[sizes == n] for n in np.flatnonzero(np.bincount(sizes) >= SIMILAR_SIZE))]:
+        found = own.sum(0).cumsum()
+        good = found[:-1] >= RECALL * found[-1]
+        enough = max(enough, int(good.argmax()) if good.any() else WIDEST + 1)
+    return enough
+
+
+def _pivots(first: DataFrame, least: float) -> dict[tuple, tuple[np.ndarray, int]]:
+    """Pivots of each label and width, and to how many of the nearest a vector goes.
+
+    The number is taken from the links of WATCHED vectors among all of their
+    label, and from made-up partners that are only just linked to them, as
+    real links may be rare.  Where WIDEST clusters are too few, and where all
+    would be needed, the label is one cluster.
+    """
+    total = max(first.count(), 1)
+    pivots = {k: _apart(v, least) for k, (_, v) in _drawn(first, min(1 / CLUSTER_ROWS, PIVOTS / total), 0, 2 * PIVOTS).items()}
+    pivots = {k: v for k, v in pivots.items() if len(v) > 1}
+    if not pivots:
+        return {}
+    kinds = list(pivots)
+    watched = {k: (n, v, _nearest(v, pivots[k], WIDEST)) for k, (n, v) in _drawn(first, min(1, WATCHED / total), 1, 2 * WATCHED).items() if k in pivots}
+
+    def look(vectors: pa.Array, of: pa.Array, nodes: pa.Array) -> dict:
+        out = {"kind": [], "row": [], "need": [], "n": []}
+        nodes = nodes.to_numpy()
+        for kind, rows, units in _by_kind(vectors, of):
+            if kind not in watched:
+                continue
+            names, known, near = watched[kind]
+            who, row = np.nonzero((units @ known.T >= least) & (nodes[rows][:, None] != names))
+            if not len(who):
+                continue
+            some, back = np.unique(who, return_inverse=True)
+            need = _meeting(_nearest(units[some], pivots[kind], WIDEST)[back], near[row])
+            codes, n = np.unique(row * (WIDEST + 2) + need, return_counts=True)
+            out["kind"].extend([kinds.index(kind)] * len(codes))
+            out["row"].extend((codes // (WIDEST + 2)).tolist())
+            out["need"].extend((codes % (WIDEST + 2)).tolist())
+            out["n"].extend(n.tolist())
+        return out
+
+    links = {k: np.zeros((len(v[0]), WIDEST + 2)) for k, v in watched.items()}
+    seen = rows_from(first, ["vector", "of", "node"], "kind int, row int, need int, n long", look)
+    for r in seen.groupBy("kind", "row", "need").agg(F.sum("n").alias("n")).collect():
+        links[kinds[r["kind"]]][r["row"], r["need"]] = r["n"]
+
+    random, out = np.random.default_rng(0), {}
+    for kind, known in pivots.items():
+        width = UNWATCHED
+        if kind in watched:
+            _, own, near = watched[kind]
+            at = np.arange(PARTNERS) % len(own)
+            aside = random.normal(size=(PARTNERS, own.shape[1]))
+            aside = aside - np.einsum("nd,nd->n", aside, own[at])[:, None] * own[at]
+            aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+            need = _meeting(_nearest(least * own[at] + np.sqrt(max(1 - least**2, 0)) * aside, known, WIDEST), near[at])
+            width = max(_enough(links[kind]), _enough(np.bincount(need, minlength=WIDEST + 2)[None]))
+        if width < min(len(known), WIDEST + 1):
+            out[kind] = known, width
+    return out
+
+
+def _clustered(first: DataFrame, least: float) -> DataFrame:
+    """Unit vectors with their nearest clusters, once for each task that compares them.
 
     Pivots are a sample by hash, about one in CLUSTER_ROWS vectors and PIVOTS
     at most.  A cluster of more than TASK_ROWS is cut into chunks, and every
     two chunks meet in a task.
     """
-    total = first.count()
-    rate = min(1 / CLUSTER_ROWS, PIVOTS / max(total, 1))
-    drawn = first.where(F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < int(rate * (1 << 30))).limit(2 * PIVOTS).select("of.label", "of.width", "vector").collect()
-    pivots: dict[tuple, list] = {}
-    for r in drawn:
-        pivots.setdefault((r["label"], r["width"]), []).append((len(pivots) + sum(map(len, pivots.values())), np.array(r["vector"])))
-    centres = {k: (np.array([i for i, _ in v]), np.array([x / np.linalg.norm(x) for _, x in v])) for k, v in pivots.items()}
+    pivots = _pivots(first, least)
 
     def place(vectors: pa.Array, of: pa.Array) -> list:
-        units, clusters = [], []
-        for vector, kind in zip(vectors, of.to_pylist()):
-            x = vector.values.to_numpy(zero_copy_only=False)
-            x = x / np.abs(x).max()
-            x = x / np.linalg.norm(x)
-            ids, known = centres.get((kind["label"], kind["width"]), (np.array([-1]), np.zeros((1, len(x)))))
-            best = ids[np.argsort(-(known @ x), kind="stable")[:2]]
-            units.append(x)
-            clusters.append([int(best[0]), int(best[-1])])
+        units, clusters = [None] * len(vectors), [None] * len(vectors)
+        for kind, rows, own in _by_kind(vectors, of):
+            near = _nearest(own, *pivots[kind]) if kind in pivots else np.full((len(own), 1), -1)
+            for i, x, ids in zip(rows.tolist(), own, near.tolist()):
+                units[i], clusters[i] = x, ids
         return [units, clusters]
 
     placed = with_columns(first, ["vector", "of"], "vector array<double>, clusters array<long>", place)

@@ -6,6 +6,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerflow.llm import neighbours
 from ledgerflow.llm.archives import read_archives, salvage, write_archives
 from ledgerflow.llm.extraction import Page, extract_main_text
 from ledgerflow.llm.neighbours import near_duplicates
@@ -75,6 +76,20 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {i: (len(links.get(i, ())), root[i], root[i] == i) for i, _, _ in data}
 
 
+def test_links_hold_across_many_clusters(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CLUSTER_ROWS", 50)
+    rng = np.random.default_rng(4)
+    middle = rng.normal(size=64)
+    pairs = rng.normal(size=(400, 64))
+    rows = np.vstack([middle + rng.normal(size=(1500, 64)) * 0.24, pairs, pairs + rng.normal(size=(400, 64)) * 0.36])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    got = np.array([r["n_links"] for r in near_duplicates(table).orderBy("vec_id").collect()])
+    assert (got <= links).all()
+    assert got[:1500].sum() >= 0.97 * links[:1500].sum() and got[1500:].sum() >= 0.97 * links[1500:].sum()
+
+
 def test_top_inner_products_match_sorting(spark):
     table, data = vectors(spark)
     whole = table.where("vec_id != 104").select("vec_id", F.transform("embedding", lambda x: F.when(F.isnan(x), x).otherwise(F.floor(x * 8).cast("double"))).alias("vector"))
