@@ -94,7 +94,7 @@ def _candidates(length: int, table):
             "start": (starts - words.bounds[owner]).astype(np.int32),
             "size": sizes.astype(np.int32),
             "twice": twice,
-            "windows": pa.ListArray.from_arrays(pa.array(offsets), pa.array((windows[each] >> np.uint64(32)).astype(np.uint32).view(np.int32))),
+            "windows": pa.ListArray.from_arrays(pa.array(offsets), pa.array(windows[each].view(np.int64))),
         }
 
     return find
@@ -105,7 +105,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     counts = rows_from(texts, ["text"], "hash long, n long", _anchor_counts(length))
     repeated = counts.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1")
     table = hash_filter(repeated.select("hash"))
-    columns = "anchor long, stretch long, text_id long, start int, size int, twice boolean, windows array<int>"
+    columns = "anchor long, stretch long, text_id long, start int, size int, twice boolean, windows array<long>"
     found = rows_from(texts, ["text", "text_id"], columns, _candidates(length, table))
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "stretches")
     kinds = stored(

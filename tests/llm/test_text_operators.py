@@ -57,6 +57,13 @@ def test_repeats_match_brute_force(docs):
         assert got[i] == (len(w), b" ".join(x for x, k in zip(w, keep) if k).decode())
 
 
+def test_windows_alike_in_half_their_hash_stay(spark):
+    # The hashes of these two passages agree in their upper 32 bits.
+    texts = [" ".join([*(f"w{i}" for i in range(34)), last]) for last in ("58030", "62076")]
+    got = remove_repeats(spark.createDataFrame([(t,) for t in texts], "text string"), 35).collect()
+    assert sorted(r["text"] for r in got) == texts
+
+
 @pytest.mark.parametrize("length, percent", [(4, 85), (5, 80)])
 def test_groups_match_all_pairs(docs, length, percent):
     sets = {}
