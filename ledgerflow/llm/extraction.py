@@ -33,12 +33,29 @@ PROSE = set("p h1 h2 h3 h4 h5 h6 li blockquote pre dt dd td th tr figcaption".sp
 FURNITURE = set(
     "head script style noscript template nav footer aside form button select textarea iframe object svg canvas audio video dialog menu title".split()
 )
-# Words in class, id and role values that name page furniture.
+# Names of page furniture in class, id and role values.
 MARKS = set(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist consent cookie cookies copyright "
     "disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices overlay pager pagination popup promo "
     "promoted related reply replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget contentinfo complementary".split()
 )
+# Words that may stand beside them: "sidebar-left" is a sidebar, "has-sidebar" and "category-social" are not.
+BESIDE = set(
+    "area bar block body bottom box button buttons center container desktop form group icons inner item items left link links list main mobile "
+    "outer page panel placeholder posts primary right row secondary section site slot sticky top unit wrap wrapper".split()
+)
+HEADERS = set("header masthead banner".split())
+PLAIN, ARTICLE, SPARE = range(3)
+
+
+def _names_furniture(named: str, article: bool) -> bool:
+    """Whether a whole name in ``named`` stands for page furniture; headers inside an article hold its headings."""
+    marks = MARKS - HEADERS if article else MARKS
+    for name in re.sub("([a-z])([A-Z])", r"\1-\2", named).lower().split():
+        words = set(re.findall("[a-z]+", name))
+        if words & marks and words <= marks | BESIDE:
+            return True
+    return False
 
 
 class Element(NamedTuple):
@@ -49,15 +66,19 @@ class Element(NamedTuple):
 
 
 class Page(HTMLParser):
-    """Text blocks of a page without its furniture, whether each lies in an article, and the elements over them."""
+    """Text blocks of a page without its furniture, whether each lies in an article, and the elements over them.
+
+    An article in an element that only its name marks as furniture is spare:
+    it counts if the page has no other.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[str] = []
-        self.inside: list[bool] = []
+        self.inside: list[int] = []
         self.elements: list[Element] = []
         self.text: list[str] = []
-        self.stack: list[tuple[str, bool, bool, int]] = []
+        self.stack: list[tuple[str, str, int, int]] = []
         self.open: Counter[str] = Counter()
         self.feed(html)
         self.close()
@@ -70,7 +91,7 @@ class Page(HTMLParser):
         self.text.clear()
         if text:
             self.blocks.append(text)
-            self.inside.append(bool(self.stack) and self.stack[-1][2])
+            self.inside.append(self.stack[-1][2] if self.stack else PLAIN)
 
     def _pop(self) -> str:
         tag, dropped, article, first = self.stack[-1]
@@ -79,7 +100,7 @@ class Page(HTMLParser):
         self.stack.pop()
         self.open[tag] -= 1
         if not dropped and tag not in INLINE and len(self.blocks) > first:
-            self.elements.append(Element(first, len(self.blocks), tag, article))
+            self.elements.append(Element(first, len(self.blocks), tag, article != PLAIN))
         return tag
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -92,12 +113,17 @@ class Page(HTMLParser):
             if tag == "li" and self.stack and self.stack[-1][0] == "li":
                 self._pop()
             self._flush()
-        _, dropped, article, _ = self.stack[-1] if self.stack else ("", False, False, 0)
-        dropped = dropped or tag in FURNITURE or tag == "header" and not article
-        if not dropped and tag not in ("html", "body", "main"):
+        _, dropped, article, _ = self.stack[-1] if self.stack else ("", "", PLAIN, 0)
+        if tag in FURNITURE or tag == "header" and not article:
+            dropped = "tag"
+        outermost = tag == "main" or tag == "article" and not self.open["article"]
+        if outermost and dropped != "tag":
+            article = article or (SPARE if dropped else ARTICLE)
+            dropped = ""
+        elif not dropped and tag not in ("html", "body"):
             named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            dropped = bool(named) and not MARKS.isdisjoint(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", named).lower()))
-        self.stack.append((tag, dropped, article or tag in ("article", "main"), len(self.blocks)))
+            dropped = "name" if named and _names_furniture(named, article != PLAIN) else ""
+        self.stack.append((tag, dropped, article or (ARTICLE if tag == "article" else PLAIN), len(self.blocks)))
         self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -128,8 +154,8 @@ class Page(HTMLParser):
     def main_text(self, templates: set[int]) -> str:
         gone = {i for e, h in self.hashed() if h in templates for i in range(e.first, e.last)} if templates else set()
         kept = [i for i in range(len(self.blocks)) if i not in gone]
-        article = [i for i in kept if self.inside[i]]
-        return "\n".join(self.blocks[i] for i in article or kept)
+        article, spare = ([i for i in kept if self.inside[i] == kind] for kind in (ARTICLE, SPARE))
+        return "\n".join(self.blocks[i] for i in article or spare or kept)
 
 
 def _text_hash(text: str) -> int:

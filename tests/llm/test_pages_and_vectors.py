@@ -48,6 +48,16 @@ def test_page_without_furniture():
     assert Page("").main_text(set()) == "" and Page("<div>" * 5000 + "deep").main_text(set()) == "deep"
 
 
+def test_names_that_only_mention_furniture_keep_the_article():
+    post = '<article class="post category-social"><div class="article-header"><h1>Title</h1></div><div class="header"><h2>Part</h2></div><p>Text</p></article>'
+    aside = '<div class="sidebar-left">s</div><div id="cookieBanner">c</div>'
+    for name in ("content has-sidebar", "no-sidebar", "widget"):
+        assert Page(f'<body>{aside}<div class="{name}">{post}</div></body>').main_text(set()) == "Title\nPart\nText"
+    comments = '<div class="comments-area"><article class="comment">me too</article></div>'
+    assert Page(f"<body>{post}{comments}</body>").main_text(set()) == "Title\nPart\nText"
+    assert Page(f'<div class="content no-sidebar">Plain</div>{aside}').main_text(set()) == "Plain"
+
+
 def test_site_template_goes(spark):
     rows = [(i, f"http://a.example/{i}", f"<div><div>Our site says hello</div><div>story {i} text</div></div>") for i in range(8)]
     rows += [(9, None, None), (10, "http://b.example/", "<div>Our site says hello</div>")]
