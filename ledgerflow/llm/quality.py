@@ -64,11 +64,15 @@ def term_weights(texts: pa.Array) -> np.ndarray:
 
 
 def learn_voters(labelled: DataFrame, rows: int = LABELLED_ROWS) -> Voters:
-    """Latent vectors of at most ``rows`` labelled texts (text, label 0 or 1), those with the smallest text hash.
+    """Latent vectors of at most ``rows`` different labelled texts (text, label 0 or 1), those with the smallest text hash.
 
-    Rows without a text or label are left out.  At least one is needed.
+    Copies of a text are one voter with their mean label.  Rows without a text
+    or label are left out.  At least one is needed.
     """
-    sample = labelled.select("text", "label").where("text is not null and label is not null").orderBy(F.xxhash64("text"), "label").limit(rows)
+    hashed = labelled.where("text is not null and label is not null").select("text", "label", F.xxhash64("text").alias("hash"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
+    voters = hashed.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.first("text").alias("text"), F.avg("label").alias("label"))
+    sample = voters.orderBy("hash").select("text", "label")
 
     def weigh(texts: pa.Array) -> list:
         return [pa.array([row.tobytes() for row in term_weights(texts)], pa.binary())]

@@ -134,6 +134,14 @@ def test_quality_of_held_out_texts(spark, sf001):
     assert all(0 <= r["score"] <= 1 for r in score_quality(odd, voters).collect())
 
 
+def test_copies_are_one_voter(spark):
+    rows = [(f"text number {i}", i % 2) for i in range(20)]
+    table = spark.createDataFrame([r for i, r in enumerate(rows) for _ in range(1 + 50 * (i % 4 == 0))], "text string, label int")
+    voters = learn_voters(table, 20)
+    assert len(voters.labels) == 20 and voters.labels.sum() == 10
+    assert len(learn_voters(table, 8).labels) == 8
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     for made in (remove_repeats(none), similar_groups(none), encode_pieces(none), pack(token_pieces(none))):
