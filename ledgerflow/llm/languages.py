@@ -24,7 +24,7 @@ from ledgerflow.llm.pieces import SPACE, default_model
 from ledgerflow.llm.words import prefix_sums, span_hashes, word_hashes
 
 UNKNOWN = "und"
-TRAINING_ROWS = 20_000
+TRAINING_TEXTS = 5000
 WORD_BYTES = 64
 BYTE_CHANCE = 1e-5
 BYTE_SCALE = 30.0
@@ -54,19 +54,22 @@ def _letters(texts: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.string(), len(low), [None, offsets, pa.py_buffer(plain)], offset=low.offset)
 
 
-def learn_languages(labelled: DataFrame, rows: int = TRAINING_ROWS, model: str | None = None) -> Languages:
-    """Piece probabilities of each ``lang`` from the ``text`` of about ``rows`` labelled rows, drawn by the hash of the text.
+def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS, model: str | None = None) -> Languages:
+    """Piece probabilities of each ``lang`` from about ``texts`` different texts of it, drawn by their hash, or all if it has fewer.
 
     Rows without text or lang are left out.  At least one labelled row is needed.
     """
     path = model or default_model()
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    shares = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.withColumn("hash", F.xxhash64("text"))
+    found = labelled.groupBy("lang", "hash").count().groupBy("lang").agg(F.sum("count").alias("rows"), F.count("*").alias("different")).collect()
+    shares = {r["lang"]: r["rows"] for r in found}
     if not shares:
         raise ValueError("no labelled text to learn languages from")
     names = sorted(shares)
-    part = max(1, round(1e6 * min(1.0, rows / sum(shares.values()))))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part) if sum(shares.values()) > rows else labelled
+    drawn = labelled.sparkSession.createDataFrame([(r["lang"], min(1.0, texts / r["different"])) for r in found], "lang string, part double")
+    place = F.pmod("hash", F.lit(1 << 30)) / (1 << 30)
+    sample = labelled.join(F.broadcast(drawn), "lang").where(place < F.col("part")).dropDuplicates(["lang", "hash"])
 
     def count(texts: pa.Array, langs: pa.Array) -> dict:
         size = _pieces(path).get_piece_size()

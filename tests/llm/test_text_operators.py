@@ -124,6 +124,15 @@ def test_languages_of_held_out_texts(spark, sf001):
     assert {(r["lang_pred"], r["score"]) for r in predict_language(odd, learned).collect()} == {("und", 0.0)}
 
 
+def test_rare_languages_are_learned_from_all_their_texts(spark):
+    rows = [(f"the house number {i} stands here", "en") for i in range(400)] + [("the same old house", "en")] * 400
+    rows += [("zwölf Boxkämpfer jagen Viktor", "de"), ("quer über den Deich", "de")]
+    learned = learn_languages(spark.createDataFrame(rows, "text string, lang string"), 20)
+    told = predict_language(spark.createDataFrame([("Boxkämpfer über den Deich",), ("the house stands",)], "text string"), learned)
+    assert [r["lang_pred"] for r in told.collect()] == ["de", "en"]
+    assert all((learned.chances[:, k] > learned.chances[:, k].min() * 1.01).any() for k in range(2))
+
+
 def test_quality_of_held_out_texts(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).join(spark.read.parquet(os.path.join(sf001, "labels.parquet")), "doc_id")
     docs = docs.select("text", F.col("quality").alias("label"), (F.pmod("doc_id", F.lit(4)) == 0).alias("held"))
