@@ -11,6 +11,7 @@ among the pieces of their length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import defaultdict
@@ -32,12 +33,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 class ByteEncoder:
-    """Byte-level BPE with ``byte_bpe_50k`` of a tokenizer folder; special strings are ordinary text.
+    """Byte-level BPE with ``byte_bpe_50k`` of a tokenizer folder.
 
-    The rank file and the tokenizer file hold one vocabulary and give the same
-    ids.  The first is several times faster, but its pattern matcher gives up
-    on white space of hundreds of thousands of characters; such texts take the
-    second.
+    The rank file and the tokenizer file hold one vocabulary.  The first is
+    several times faster, but lacks the added tokens such as <|endoftext|>, and
+    its pattern matcher gives up on white space of hundreds of thousands of
+    characters; such texts take the second.
     """
 
     def __init__(self, folder: str):
@@ -45,20 +46,21 @@ class ByteEncoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.folder = folder
+        with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+            self.added = [token["content"] for token in json.load(file)["added_tokens"]]
 
     @cached_property
     def slow(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+        return Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers."""
-        try:
-            ids = self.fast.encode_to_numpy(text, disallowed_special=())
-        except ValueError:
-            ids = np.array(self.slow.encode(text, add_special_tokens=False).ids)
-        return ids.astype("<u4").tobytes()
+        if not any(token in text for token in self.added):
+            try:
+                return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+            except ValueError:
+                pass
+        return np.array(self.slow.encode(text, add_special_tokens=False).ids).astype("<u4").tobytes()
 
 
 @cache

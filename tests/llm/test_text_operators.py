@@ -17,7 +17,7 @@ from ledgerflow.llm.pieces import decode_pieces, default_model, encode_pieces
 from ledgerflow.llm.quality import learn_voters, score_quality
 from ledgerflow.llm.repeats import remove_repeats
 
-ODD = [None, "", "   ", "a", "one two three", "x" * 50_000, "Déjà vu – 日本 😀\n\n  end ", "<s> </s> <0x41>"]
+ODD = [None, "", "   ", "a", "one two three", "x" * 50_000, "Déjà vu – 日本 😀\n\n  end ", "<s> </s> <0x41>", "end.<|endoftext|>Next"]
 
 
 def corpus():
