@@ -25,6 +25,8 @@ from ledgerflow.session import stored
 
 MIN_PAGES = 5
 MIN_SHARE = 0.1
+# So many different pages are enough on any host, however large.
+SURE_PAGES = 100
 PRIME = (1 << 61) - 1
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -163,7 +165,7 @@ def _text_hash(text: str) -> int:
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, templates) for ``pages`` (host, html): hashes of elements on at least MIN_PAGES different pages and MIN_SHARE of the host's."""
+    """(host, templates) for ``pages`` (host, html): hashes of elements on SURE_PAGES different pages, or on MIN_PAGES and MIN_SHARE of the host's."""
 
     def elements(htmls: pa.Array, hosts: pa.Array) -> dict:
         out = {"host": [], "element": [], "page": []}
@@ -179,7 +181,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
     seen = rows_from(pages, ["html", "host"], "host string, element long, page long", elements).distinct()
     counts = seen.groupBy("host", "element").agg(F.count("*").alias("n"))
     totals = counts.where("element = -1").select("host", F.col("n").alias("pages"))
-    common = counts.where((F.col("element") >= 0) & (F.col("n") >= MIN_PAGES)).join(totals, "host").where(F.col("n") >= F.col("pages") * MIN_SHARE)
+    common = counts.where((F.col("element") >= 0) & (F.col("n") >= MIN_PAGES)).join(totals, "host").where(F.col("n") >= F.least(F.col("pages") * MIN_SHARE, F.lit(SURE_PAGES)))
     return common.groupBy("host").agg(F.collect_list("element").alias("templates"))
 
 

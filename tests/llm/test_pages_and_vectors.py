@@ -65,6 +65,12 @@ def test_site_template_goes(spark):
     assert got == {**{i: f"story {i} text" for i in range(8)}, 9: "", 10: "Our site says hello"}
 
 
+def test_template_of_a_small_part_of_a_large_host_goes(spark):
+    rows = [(f"http://a.example/{i}", f"<div>{'<div>Part notice</div>' * (i < 110)}<div>story {i}</div></div>") for i in range(1500)]
+    got = extract_main_text(spark.createDataFrame(rows, "url string, html string"))
+    assert got.where("text like '%notice%'").count() == 0 and got.where("text like 'story %'").count() == 1500
+
+
 def vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 16))
