@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.archives import read_archives, write_archives
+from ledgerflow.llm.byte_pairs import decode_bytes, encode_bytes
 from ledgerflow.llm.extraction import extract_main_text
 from ledgerflow.llm.jaccard import similar_groups
 from ledgerflow.llm.languages import learn_languages, predict_language
+from ledgerflow.llm.negatives import hard_negatives
 from ledgerflow.llm.neighbours import near_duplicates
 from ledgerflow.llm.packing import pack, token_pieces
 from ledgerflow.llm.pieces import decode_pieces, encode_pieces
 from ledgerflow.llm.quality import learn_voters, score_quality
 from ledgerflow.llm.repeats import remove_repeats
 from ledgerflow.llm.topk import top_inner_products
+from ledgerflow.llm.whitening import whiten
 from ledgerflow.session import scratch_path, stored
 from ledgerflow.sources.tables import read_parquet_table
 
@@ -108,3 +111,25 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     digests = ids.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"))
     decoded = decode_pieces(digests, keep=["doc_id", "n_tokens", "ids_sha256"])
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eight leading whitened components of every embedding, in whole steps of 1/1024."""
+    return whiten(read_parquet_table(spark, base_dir, "embeddings"), 8)
+
+
+def byte_encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of the byte-level ids of every document and of the bytes decoded from them."""
+    ids = encode_bytes(read_parquet_table(spark, base_dir, "documents"), keep=["doc_id"])
+    digests = ids.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"))
+    decoded = decode_bytes(digests, keep=["doc_id", "n_tokens", "ids_sha256"])
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, after a seventh of the labels moved on by one as label noise."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = read_parquet_table(spark, base_dir, "embeddings").where(finite).select("vec_id", label.alias("label"), whole.alias("vector"))
+    return hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
