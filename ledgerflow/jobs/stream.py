@@ -24,6 +24,7 @@ LINES = "event_lines"
 ALERT_THRESHOLD = 50000.0
 VOLUME_KEYS = ["window_start", "currency"]
 TAKE = 500
+BATCH_EVENTS = 5000
 
 
 def _lines_path(base_dir: str) -> str:
@@ -140,22 +141,29 @@ def stream_points_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema("line string").text(out + "/store").select("line").distinct()
 
 
+def topic_to_archive_and_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feeds the archive, the point store and the quarantine from one stream; counts what each holds per 10 minutes."""
+    out = scratch_path(spark, "topic")
+    S.points_job(_stream_for_parsing(spark, base_dir), out + "/store", out + "/quarantine", out + "/checkpoint", archive=out + "/archive")
+    rejected = T._parse_datatype_string("arrived_at timestamp, reason string")
+    return S.delivery_summary(
+        S.read_archive(spark, out + "/archive"),
+        read_or_empty(spark, out + "/store", T._parse_datatype_string("line string"), "text"),
+        read_or_empty(spark, out + "/quarantine", rejected),
+    )
+
+
 def micro_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per micro-batch counts of decoded events, written by the batch handler."""
+    """Counts of decoded events by type in each batch of at most 5,000 events, written by the batch handler."""
     out = scratch_path(spark, "micro-batches")
 
-    def handler(events: DataFrame, batch_id: int) -> None:
+    def handler(events: DataFrame, batch_id: int, part: int) -> None:
         summary = events.groupBy("transaction_type").agg(F.count(F.lit(1)).alias("events"))
-        S.write_batch(summary, out, batch_id)
-
-    S.micro_batches(_stream(spark, base_dir), handler, out + "-checkpoint")
-    return read_or_empty(spark, out, T.StructType.fromJson(
-        {"type": "struct", "fields": [
-            {"name": "transaction_type", "type": "string", "nullable": True, "metadata": {}},
-            {"name": "events", "type": "long", "nullable": True, "metadata": {}},
-            {"name": "batch_id", "type": "long", "nullable": True, "metadata": {}},
-        ]}
-    ))
+        S.write_batch(summary, f"{out}/part={part}", batch_id)
+
+    S.micro_batches(_stream(spark, base_dir), handler, out + "-checkpoint", size=BATCH_EVENTS)
+    schema = "transaction_type string, events long, batch_id long, part long"
+    return read_or_empty(spark, out, T._parse_datatype_string(schema))
 
 
 def preview_events(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -48,6 +48,22 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str
         raise
 
 
+class PartLog:
+    """How many parts of each batch are done: one empty marker file a part, written once the part has succeeded."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        jvm = spark._jvm
+        self._path = lambda *names: jvm.org.apache.hadoop.fs.Path("/".join([root.rstrip("/"), *names]))
+        self._files = self._path().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def done(self, batch_id: int) -> int:
+        folder = self._path(f"batch_id={batch_id}")
+        return len(self._files.listStatus(folder)) if self._files.exists(folder) else 0
+
+    def mark(self, batch_id: int, part: int) -> None:
+        self._files.create(self._path(f"batch_id={batch_id}", f"part={part}"), True).close()
+
+
 class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

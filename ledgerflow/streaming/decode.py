@@ -35,6 +35,9 @@ _PARSE_SCHEMA = T.StructType(
     [T.StructField(k, T.IntegerType() if k == "customer_age" else T.StringType()) for k in EVENT_KEYS]
 )
 
+# Text in single quotes is not JSON; its fields read as null.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
 EVENT_COLUMNS = (
     "transaction_id", "account_id", "transaction_type", "amount", "currency", "transaction_date",
     "description", "branch", "customer_age", "customer_gender", "account_balance",
@@ -55,7 +58,7 @@ def _decimal_text(col: Column) -> Column:
 def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds ``_j`` (parsed fields), ``_amount``, ``_date`` and ``reason`` (null when accepted)."""
     value = F.col(value_col)
-    parts = F.struct(object_keys(value).alias("_keys"), F.from_json(value, _PARSE_SCHEMA).alias("_j"))
+    parts = F.struct(object_keys(value).alias("_keys"), F.from_json(value, _PARSE_SCHEMA, STRICT_JSON).alias("_j"))
     # Parsing happens once, inside a one-element generator: the optimizer
     # cannot push the accept/reject filter below it, which would otherwise
     # inline (and repeat) the JSON parsing in the filter condition.
@@ -94,10 +97,15 @@ def _event_columns(raw_date: bool) -> list[Column]:
     return cols
 
 
+def event_fields(classified: DataFrame, keep: Sequence[str], raw_date: bool = False) -> DataFrame:
+    """Every classified line with its event columns, which mean nothing where the line was rejected."""
+    return classified.select(*keep, *_event_columns(raw_date))
+
+
 def accepted_events(
     classified: DataFrame, keep: Sequence[str] = ("file_path", "line_no"), raw_date: bool = False
 ) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).select(*keep, *_event_columns(raw_date))
+    return event_fields(classified.where(F.col("reason").isNull()), keep, raw_date)
 
 
 def rejected_lines(classified: DataFrame, keep: Sequence[str] = ("file_path", "line_no", "value")) -> DataFrame:

@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.sources.commits import CommitLog, read_or_empty
+from ledgerflow.operators.ranking import ordered_positions
+from ledgerflow.session import scratch_path
+from ledgerflow.sources.commits import CommitLog, PartLog, read_or_empty
 from ledgerflow.streaming import decode as D
 from ledgerflow.streaming import metrics as M
 from ledgerflow.streaming import points as P
 
 DEFAULT_TOPIC = "finance"
+Send = Callable[[DataFrame, int], None]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -55,7 +58,7 @@ def read_spool(
     files = reader.load(spool_dir).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n").alias("lines"),
+        F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n").alias("lines"),
     )
     return files.select(
         "file_path", F.posexplode("lines").alias("pos", "value"), "arrived_at"
@@ -206,25 +209,41 @@ def publish_events(lines: DataFrame, servers: str, checkpoint: str, topic: str =
     return _finish(_trigger(writer, available_now, kw.get("interval")).start(), available_now)
 
 
-def archive_events(
-    lines: DataFrame, path: str, checkpoint: str, minutes: int = 10, time_col: str = "arrived_at",
-    writers_per_bucket: int = 8, **kw,
-) -> StreamingQuery:
-    """Raw lines as plain text, one folder per ``minutes``-minute bucket of ``time_col``.
+def archive_batch(
+    lines: DataFrame, batch_id: int, path: str, minutes: int = 10, time_col: str = "arrived_at", lines_per_file: int = 1_000_000
+) -> None:
+    """One batch's raw lines as plain text, a folder per ``minutes``-minute bucket of ``time_col``.
 
-    Rows are shuffled on (bucket, salt) before writing, so each bucket of a
-    batch is written by at most ``writers_per_bucket`` tasks: few files per
-    folder, and a bucket holding most of a batch still spreads over several
-    tasks.
+    A bucket is written by one task for every ``lines_per_file`` lines that the
+    batch has of it, so small buckets stay one file and a busy one is shared.
+    Every batch has its own folder, which a replay of it replaces.
     """
     bucket = F.date_format(archive_bucket(F.col(time_col), minutes), "yyyyMMdd'T'HHmm'Z'")
-    salt = F.pmod(F.xxhash64("file_path", "line_no"), F.lit(writers_per_bucket))
-    shaped = lines.select(F.col("value"), bucket.alias("bucket"), salt.alias("_salt"))
-    return write_files(
-        shaped.repartition("bucket", "_salt").drop("_salt"), path, checkpoint, fmt="text", partition_by=["bucket"], **kw
+    named = lines.select("value", bucket.alias("bucket"), F.xxhash64(*lines.columns).alias("_row"))
+    # One row per bucket of the batch: bounded by the time the batch covers.
+    writers = named.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / lines_per_file).alias("_writers"))
+    dealt = named.join(F.broadcast(writers), "bucket", "left").withColumn("_writer", F.pmod("_row", F.coalesce("_writers", F.lit(1))))
+    (
+        dealt.repartition("bucket", "_writer")
+        .select("value", "bucket")
+        .write.mode("overwrite")
+        .partitionBy("bucket")
+        .text(f"{path}/batch_id={batch_id}")
     )
 
 
+def archive_events(
+    lines: DataFrame, path: str, checkpoint: str, minutes: int = 10, time_col: str = "arrived_at",
+    lines_per_file: int = 1_000_000, **kw,
+) -> StreamingQuery:
+    """Keep the raw lines of a stream as plain text, see :func:`archive_batch`."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        archive_batch(batch, batch_id, path, minutes, time_col, lines_per_file)
+
+    return for_each_batch(lines, handle, checkpoint, **kw)
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive read back: bucket start instant and raw line."""
     rows = spark.read.schema("value string, bucket string").option("lineSep", "\n").text(path)
@@ -284,35 +303,78 @@ def keyed_metric(
 
 
 def points_job(
-    lines: DataFrame, store: str, quarantine: str, checkpoint: str, **kw
+    lines: DataFrame, store: str | Send, quarantine: str, checkpoint: str, archive: str | None = None, minutes: int = 10, **kw
 ) -> StreamingQuery:
-    """Spooled lines to decoded events to detail points, with rejected lines quarantined."""
+    """Lines to decoded events to detail points, with rejected lines quarantined and, if asked, all lines archived.
+
+    ``store`` is a folder for line-protocol files, or a function of (lines,
+    batch id) that delivers a batch of points, such as ``send_points`` with a
+    client.  Every output of a batch can be repeated without effect: archive
+    and quarantine are keyed by the batch id, and a point written twice is one
+    point.  A batch counts as done only when all outputs hold it, so a stop
+    between two of them loses and doubles nothing.
+    """
+    send = store if callable(store) else lambda points, batch_id: P.write_points(points, store, batch_id)
+    raw = ["file_path", "line_no", "value", "arrived_at"]
+    kept = [*raw, "reason"]
+    # Decoding belongs to the stream's own plan: built once, not anew for every batch.
+    decoded = P.detail_lines(P.to_detail_points(D.event_fields(D.classify_lines(lines), kept, raw_date=True), kept), kept)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = D.classify_lines(batch).persist()
+        batch = batch.persist()
         try:
-            events = D.accepted_events(classified, raw_date=True)
-            P.write_points(P.detail_lines(P.to_detail_points(events)), store, batch_id)
-            write_batch(D.rejected_lines(classified), quarantine, batch_id)
+            if archive:
+                archive_batch(batch.select(*raw), batch_id, archive, minutes)
+            write_batch(batch.where("reason is not null").select(*kept), quarantine, batch_id)
+            send(batch.where("reason is null").select("line"), batch_id)
         finally:
-            classified.unpersist()
+            batch.unpersist()
 
-    return for_each_batch(lines, handle, checkpoint, **kw)
+    return for_each_batch(decoded, handle, checkpoint, **kw)
+
+
+def delivery_summary(archived: DataFrame, held: DataFrame, rejected: DataFrame, minutes: int = 10) -> DataFrame:
+    """Per bucket: messages in the archive, messages whose point the store holds, and quarantined messages.
+
+    ``archived`` is the archive as read back, ``held`` the store's points as
+    lines, ``rejected`` the quarantine.  Equal points of several messages are
+    one point in the store and count for each message.
+    """
+    events = D.accepted_events(D.classify_lines(archived), keep=("bucket",), raw_date=True)
+    points = P.detail_lines(P.to_detail_points(events, keep=("bucket",)), keep=("bucket",))
+    counts = [
+        archived.select("bucket", F.lit("archived_lines").alias("kind")),
+        points.join(held.select("line").distinct(), "line", "left_semi").select("bucket", F.lit("point_lines").alias("kind")),
+        rejected.select(archive_bucket(F.col("arrived_at"), minutes).alias("bucket"), F.lit("rejected_lines").alias("kind")),
+    ]
+    total = counts[0].unionByName(counts[1]).unionByName(counts[2]).groupBy("bucket")
+    return total.agg(*[F.count_if(F.col("kind") == k).alias(k) for k in ("archived_lines", "point_lines", "rejected_lines")])
 
 
 def micro_batches(
-    lines: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, **kw
+    lines: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, size: int | None = None, **kw
 ) -> StreamingQuery:
     """Process decoded events batch by batch with ``handler(events, batch_id)``.
 
-    Spark has no row-count trigger: the batch size is bounded by the source's
-    rate limit (``maxFilesPerTrigger`` for files, ``maxOffsetsPerTrigger`` for
-    Kafka, e.g. 20 events for the consumer or 5,000 for the archive), and a
-    time interval by ``interval``.
+    Without ``size`` a batch is what the source delivers at a time, bounded by
+    its rate limit and ``interval``.  With it, the delivered events are taken
+    in line order, ``size`` at a time and the rest at last, and the handler gets
+    a running number as third argument.  Finished parts are marked beside the
+    checkpoint, so that a restart goes on with the first unfinished one.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        handler(D.accepted_events(D.classify_lines(batch)), batch_id)
+        events = D.accepted_events(D.classify_lines(batch))
+        if size is None:
+            handler(events, batch_id)
+            return
+        log = PartLog(batch.sparkSession, checkpoint.rstrip("/") + "-parts")
+        numbered = ordered_positions(events, ["file_path", "line_no"], "_position")
+        parts = scratch_path(batch.sparkSession, "event-parts")
+        numbered.withColumn("_part", F.floor((F.col("_position") - 1) / size)).drop("_position").write.partitionBy("_part").parquet(parts)
+        for part in range(log.done(batch_id), -(-numbered.count() // size)):
+            handler(batch.sparkSession.read.schema(events.schema).parquet(f"{parts}/_part={part}"), batch_id, part)
+            log.mark(batch_id, part)
 
     return for_each_batch(lines, handle, checkpoint, **kw)
 

@@ -7,12 +7,14 @@ the identical point and rewriting it is harmless.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.parsing import DECIMAL_NUMBER, parse_event_instant
-from ledgerflow.streaming.decode import object_keys
+from ledgerflow.streaming.decode import STRICT_JSON, object_keys
 
 DETAIL_MEASUREMENT = "finance_transaction_data"
 AMOUNT_MEASUREMENT = "transactions"
@@ -23,9 +25,10 @@ DETAIL_FIELDS = (
 )
 
 
-def to_detail_points(events: DataFrame) -> DataFrame:
+def to_detail_points(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One detail point per decoded event (needs ``transaction_date_text`` from decoding)."""
     return events.select(
+        *keep,
         F.lit(DETAIL_MEASUREMENT).alias("measurement"),
         *[F.col(t).cast("string").alias(t) for t in DETAIL_TAGS],
         F.col("amount").cast("double").alias("amount"),
@@ -49,11 +52,12 @@ _AMOUNT_SCHEMA = T.StructType(
 
 
 def to_amount_points(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """One simple point per line carrying a type, a numeric amount and a UTC event time."""
-    j = F.from_json(F.col(value_col), _AMOUNT_SCHEMA)
+    """One simple point per line carrying a type (text), a numeric amount and a UTC event time."""
+    j = F.from_json(F.col(value_col), _AMOUNT_SCHEMA, STRICT_JSON)
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(F.col(value_col)), "$.transaction_type", "variant"))
     parsed = lines.select(
         object_keys(F.col(value_col)).alias("_keys"),
-        j.getField("transaction_type").alias("type"),
+        F.when(F.coalesce(kind, F.lit("STRING")) == "STRING", j.getField("transaction_type")).alias("type"),
         F.when(j.getField("amount").rlike(DECIMAL_NUMBER), j.getField("amount").try_cast("double")).alias("amount"),
         parse_event_instant(j.getField("transaction_date")).alias("time"),
     )
@@ -104,7 +108,9 @@ def _field_text(name: str, dtype: T.DataType) -> Column:
     return _quote(c)
 
 
-def line_protocol(points: DataFrame, tags, fields, measurement_col: str = "measurement", time_col: str = "time") -> DataFrame:
+def line_protocol(
+    points: DataFrame, tags, fields, measurement_col: str = "measurement", time_col: str = "time", keep: Sequence[str] = ()
+) -> DataFrame:
     """One ``line`` per point: measurement, sorted tags, fields in the given order, time in ns.
 
     Null tags and fields are left out, as the protocol has no null.
@@ -119,12 +125,12 @@ def line_protocol(points: DataFrame, tags, fields, measurement_col: str = "measu
     nanos = (F.unix_micros(F.col(time_col)) * F.lit(1000)).cast("string")
     measurement = F.regexp_replace(F.col(measurement_col), r"([, ])", r"\\$1")
     return points.select(
-        F.concat(measurement, tag_part, F.lit(" "), field_part, F.lit(" "), nanos).alias("line")
+        *keep, F.concat(measurement, tag_part, F.lit(" "), field_part, F.lit(" "), nanos).alias("line")
     )
 
 
-def detail_lines(points: DataFrame) -> DataFrame:
-    return line_protocol(points, DETAIL_TAGS, DETAIL_FIELDS)
+def detail_lines(points: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return line_protocol(points, DETAIL_TAGS, DETAIL_FIELDS, keep=keep)
 
 
 def write_points(lines: DataFrame, target: str, batch_id: int | None = None) -> None:

@@ -181,3 +181,11 @@ def test_masked_ssn(spark, small):
     got = {r["customer_id"]: r["ssn_masked"] for r in masked.collect()}
     assert got == {1: "***-**-1234", 2: "***-**-ab", 3: None}
     assert "phone" not in masked.columns and "ssn_encrypted" not in masked.columns
+
+
+def test_regional_patterns(small):
+    """Two deposits on one day, one transfer on another: a quarter's amount is divided by the days that had any."""
+    wh, cal = small
+    rows = [tuple(r) for r in R.regional_patterns(wh, cal).collect()]
+    assert sorted(rows) == [("North", 4, 2023, "Credit", 2, D("30.00"), 30.0), ("North", 4, 2023, "Debit", 1, D("30.00"), 30.0)]
+    assert R.regional_patterns(wh, cal, "2023-01-01", "2023-12-30").select("category").collect() == [("Debit",)]

@@ -12,13 +12,8 @@ REPORTS = [
     "daily_volume",
     "daily_volume_by_type",
     "monthly_trends",
-    "regional_patterns",
-    "suspicious_activity",
     "branch_performance_balances_once",
     "customer_segments_balances_once",
-    "customer_lifetime_value",
-    "customer_lifetime_value_balances_once",
-    "account_type_performance",
     "account_type_performance_balances_once",
     "customer_portfolio",
     "customer_masked",

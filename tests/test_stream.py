@@ -80,12 +80,13 @@ def test_decode_edge_cases(spark):
         json.dumps(_event(4, customer_age="30")),                # age as text
         json.dumps(_event(5, transaction_date="2024-12-01 00:00:00")),
         "[1, 2]",
+        json.dumps(_event(6)).replace('"', "'"),                 # single quotes are not JSON
     ]
     events, rejected = D.decode_events(_lines(spark, values))
     got = sorted((r["transaction_id"], r["amount"], r["merchant_id"]) for r in events.collect())
     assert got == [("T000001", 12.5, None), ("T000001", 12.5, None), ("T000002", 99.95, None)]
     reasons = sorted(r["reason"] for r in rejected.collect())
-    assert reasons == ["bad_value", "bad_value", "empty", "malformed", "malformed", "missing_key"]
+    assert reasons == ["bad_value", "bad_value", "bad_value", "empty", "malformed", "malformed", "missing_key"]
 
 
 def test_line_protocol_escaping(spark):
@@ -218,7 +219,7 @@ def test_spool_files_split_into_numbered_lines(spark, workdir):
     with open(os.path.join(spool, "finance_transactions_20241201_000001.json"), "w") as f:
         f.write(json.dumps(_event(1)) + "\n" + json.dumps(_event(2)) + "\n")
     with open(os.path.join(spool, "finance_transactions_20241201_000002.json"), "w") as f:
-        f.write('{"broken": \n')
+        f.write('{"broken": \n\n')
     out = os.path.join(workdir, "lines")
     S.spool_to_lines(S.read_spool(spark, spool), out, workdir + "/ck")
     rows = sorted((os.path.basename(r["file_path"]), r["line_no"], r["value"][:12]) for r in spark.read.parquet(out).collect())
@@ -226,6 +227,7 @@ def test_spool_files_split_into_numbered_lines(spark, workdir):
         ("finance_transactions_20241201_000001.json", 1, '{"transactio'),
         ("finance_transactions_20241201_000001.json", 2, '{"transactio'),
         ("finance_transactions_20241201_000002.json", 1, '{"broken": '),
+        ("finance_transactions_20241201_000002.json", 2, ""),
     ]
 
 
@@ -267,7 +269,7 @@ def _run_in_two_halves(spark, sf001, workdir, run):
 
 def test_archive_restart_neither_loses_nor_repeats(spark, sf001, workdir):
     out, ck = os.path.join(workdir, "archive"), os.path.join(workdir, "archive-ck")
-    _run_in_two_halves(spark, sf001, workdir, lambda s: S.archive_events(s, out, ck, writers_per_bucket=1))
+    _run_in_two_halves(spark, sf001, workdir, lambda s: S.archive_events(s, out, ck, lines_per_file=3))
     got = sorted((r["bucket"], r["value"] or "") for r in S.read_archive(spark, out).collect())
     lines = spark.read.parquet(os.path.join(sf001, "event_lines.parquet"))
     want = sorted(
@@ -354,3 +356,65 @@ def test_points_sent_in_batches_per_partition(spark, sf001, workdir):
                 sent.append(row)
     assert sorted(sent) == sorted(r["line"] for r in points.collect())
     assert max(batches) <= 500 and len(batches) < len(sent)
+
+
+def test_amount_points_need_a_text_type(spark):
+    # Made-up lines: a text type, a number, single quotes.
+    rest = ', "amount": 5.5, "transaction_date": "2024-12-01T00:00:00Z"}'
+    lines = ['{"transaction_type": "fee"' + rest, '{"transaction_type": 5' + rest, ("{'transaction_type': 'fee'" + rest).replace('"', "'")]
+    assert [r["type"] for r in P.to_amount_points(_lines(spark, lines)).collect()] == ["fee"]
+
+
+def test_a_stop_inside_a_batch_repeats_no_events(spark, workdir):
+    """One file of 750 lines is taken 20 events at a time; the handler fails once on the way."""
+    rows = [("spool/p/f.json", i, json.dumps(_event(i)), dt.datetime(2024, 12, 1)) for i in range(750)]
+    spark.createDataFrame(rows, D.LINE_SCHEMA).coalesce(1).write.parquet(workdir + "/src")
+    seen, stops = [], [7]
+
+    def handler(events, batch_id, part):
+        if stops and part == stops[0]:
+            stops.pop()
+            raise RuntimeError("stopped")
+        seen.append([r["line_no"] for r in events.select("line_no").collect()])
+
+    run = lambda: S.micro_batches(S.read_line_files(spark, workdir + "/src"), handler, workdir + "/ck", size=20)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    assert len(seen) == 7
+    run()
+    assert len(seen) == 38 and max(map(len, seen)) == 20 and len(seen[-1]) == 10
+    assert sorted(n for part in seen for n in part) == list(range(750))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_topic_feeds_archive_store_and_quarantine(spark, folder, workdir, request):
+    """A store that fails once between the outputs of a batch changes nothing."""
+    base = request.getfixturevalue(folder)
+    clients = os.path.join(workdir, "client")
+    os.makedirs(clients)
+    stops = [True]
+
+    def send(points, batch_id):
+        if stops and batch_id == 1:
+            stops.pop()
+            P.send_points(points.limit(10), lambda: _FileClient(clients))
+            raise RuntimeError("store went away")
+        P.send_points(points, lambda: _FileClient(clients))
+
+    hours = spark.read.parquet(os.path.join(base, "event_lines.parquet")).where("arrived_at between '2024-12-03 08:00:00' and '2024-12-03 14:00:00'")
+    hours.repartition(1).write.parquet(workdir + "/day/event_lines.parquet")
+    base, out = workdir + "/day", workdir + "/out"
+    _split_into_files(spark, base, workdir + "/src", 2)
+    run = lambda: S.points_job(S.read_line_files(spark, workdir + "/src/*", 1), send, out + "/quarantine", out + "/ck", archive=out + "/archive")
+    with pytest.raises(Exception, match="store went away"):
+        run()
+    run()
+    held = spark.read.text(clients).select(F.col("value").alias("line"))
+    got = {r[0]: tuple(r[1:]) for r in S.delivery_summary(S.read_archive(spark, out + "/archive"), held, spark.read.parquet(out + "/quarantine")).collect()}
+    want = {}
+    lines = spark.read.parquet(os.path.join(base, "event_lines.parquet"))
+    for r in D.classify_lines(lines).select(S.archive_bucket(F.col("arrived_at")).alias("bucket"), F.col("reason").isNull().alias("good")).collect():
+        n = want.get(r["bucket"], (0, 0, 0))
+        want[r["bucket"]] = (n[0] + 1, n[1] + r["good"], n[2] + (not r["good"]))
+    assert got == want
+    assert {tuple(r) for r in J.topic_to_archive_and_points(spark, base).collect()} == {(k, *v) for k, v in want.items()}
