@@ -27,7 +27,7 @@ from ledgerflow.llm.batches import with_columns
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 UNASSIGNED = 0x378
 PART_CHARS = 1 << 19
-WORDS_KEPT = 500_000
+WORDS_KEPT = 1_000_000
 BYTES_AT_ONCE = 1 << 18
 IDS_AT_ONCE = 1 << 19
 # A single white space between other characters starts a new word, so a long text may be cut there.
@@ -174,7 +174,7 @@ class Vocabulary:
         owner = np.repeat(np.arange(len(column), dtype=np.int32), column.value_lengths().fill_null(0).to_numpy())
         for at in range(0, len(ids), IDS_AT_ONCE):
             part = ids.slice(at, IDS_AT_ONCE)
-            self._table("tokens", {"text": pa.array(owner[at : at + len(part)]), "place": pa.array(range(len(part)), pa.int32()), "id": part})
+            self._table("tokens", {"text": pa.array(owner[at : at + len(part)]), "place": np.arange(len(part), dtype=np.int32), "id": part})
             for row, data in self.database.execute(DECODE).fetchall():
                 made[row].append(data)
         return [b"".join(parts) for parts in made]
