@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import cleaning as C
 from ledgerflow.plans import etl as E
+from ledgerflow.plans.customer_history import load_customer_history
 from ledgerflow.session import scratch_path, use_utc
 from ledgerflow.sources import customers as Cu
 from ledgerflow.sources import documents as D
@@ -130,3 +131,8 @@ def load_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     ]
     union = counts[0].unionByName(counts[1]).unionByName(counts[2])
     return union.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def customer_dimension_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every customer's details, from one load of the extract into a new history."""
+    return load_customer_history(_customers(spark, base_dir), CommitLog(spark, scratch_path(spark, "customer-history")))

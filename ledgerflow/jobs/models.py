@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.jobs.reports import open_warehouse
 from ledgerflow.operators.linkage import customer_duplicate_clusters as clusters
+from ledgerflow.plans.dormancy_model import dormancy_risk
 from ledgerflow.plans.fraud_model import train_and_score, transaction_features
 from ledgerflow.session import scratch_path, use_utc
 from ledgerflow.sources.tables import read_parquet_table
@@ -26,3 +27,12 @@ def suspicious_transaction_model(spark: SparkSession, base_dir: str) -> DataFram
     ).coalesce(1).write.parquet(out + "/metrics")
     model.scores.write.parquet(out + "/scores")
     return spark.read.parquet(out + "/scores")
+
+
+def dormancy_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scores the accounts open at the cut-off; the held-out AUC is written next to the scores."""
+    model = dormancy_risk(*open_warehouse(spark, base_dir))
+    out = scratch_path(spark, "dormancy-model")
+    spark.createDataFrame([(model.holdout_auc,)], "holdout_auc double").coalesce(1).write.parquet(out + "/metrics")
+    model.scores.write.parquet(out + "/scores")
+    return spark.read.parquet(out + "/scores")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.functions.calendar import Calendar
+from ledgerflow.plans import activity, balances
 from ledgerflow.plans import reports as R
 from ledgerflow.plans import warehouse as W
-from ledgerflow.session import use_utc
+from ledgerflow.session import scratch_path, use_utc
+from ledgerflow.sources.commits import CommitLog
 from ledgerflow.sources.tables import Warehouse
 
 AS_OF = "2024-12-31"
@@ -132,3 +134,22 @@ def account_balance_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def branch_daily_cash_flow(spark: SparkSession, base_dir: str) -> DataFrame:
     wh, cal = open_warehouse(spark, base_dir)
     return R.branch_daily_cash_flow(wh, cal)
+
+
+def balance_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return balances.balance_reconciliation(*open_warehouse(spark, base_dir))
+
+
+def average_daily_balances(spark: SparkSession, base_dir: str) -> DataFrame:
+    return balances.average_daily_balances(*open_warehouse(spark, base_dir))
+
+
+def active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts from activity that is first stored under the shared folder."""
+    wh, cal = open_warehouse(spark, base_dir)
+    stored = activity.add_activity(wh, cal, CommitLog(spark, scratch_path(spark, "activity")))
+    return activity.active_customers(stored, cal)
+
+
+def split_deposits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.split_deposits(*open_warehouse(spark, base_dir))

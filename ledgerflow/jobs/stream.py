@@ -113,6 +113,11 @@ def volume_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.latest_rows(spark, out, VOLUME_KEYS, _VOLUME_SCHEMA)
 
 
+def amount_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unusual hours of the streamed volume, stalls included."""
+    return M.amount_anomalies(volume_over_time(spark, base_dir))
+
+
 def threshold_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = scratch_path(spark, "volume")
     alerts = out + "-alerts"

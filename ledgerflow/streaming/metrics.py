@@ -6,7 +6,7 @@ currencies and no exchange rates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.ranking import top_k_per_group
@@ -46,6 +46,27 @@ def threshold_alerts(volume: DataFrame, threshold: float = 50000.0) -> DataFrame
     return volume.where(F.col("total_amount") > F.lit(threshold))
 
 
+def amount_anomalies(volume: DataFrame, hours: int = 24, deviations: float = 3.0, least: float = 0.01) -> DataFrame:
+    """Hours whose amount in a currency is more than ``deviations`` standard deviations off the ``hours`` before.
+
+    ``volume`` holds the current hourly rows of :func:`volume_over_time`.  Hours
+    without events, between a currency's first and last, count as zero, so a
+    stalled producer shows up too.  An hour needs all its ``hours`` before it.
+    """
+    ends = volume.groupBy("currency").agg(F.min("window_start").alias("first"), F.max("window_start").alias("last"))
+    every = ends.select("currency", F.explode(F.sequence("first", "last", F.expr("interval 1 hour"))).alias("window_start"), F.lit(0.0).alias("total_amount"))
+    filled = volume.select(*every.columns).unionByName(every).groupBy("currency", "window_start").agg(F.sum("total_amount").alias("total_amount"))
+    before = Window.partitionBy("currency").orderBy("window_start").rowsBetween(-hours, -1)
+    judged = filled.select(
+        "window_start", "currency", "total_amount",
+        F.avg("total_amount").over(before).alias("expected_amount"),
+        F.stddev_pop("total_amount").over(before).alias("deviation"),
+        F.count(F.lit(1)).over(before).alias("_hours"),
+    )
+    away = F.abs(F.col("total_amount") - F.col("expected_amount"))
+    return judged.where((F.col("_hours") == hours) & (away > deviations * F.col("deviation")) & (away >= least)).drop("_hours")
+
+
 def status_breakdown(events: DataFrame) -> DataFrame:
     return events.groupBy("transaction_status").agg(_count().alias("event_count"))
 

@@ -1,5 +1,7 @@
 """Record linkage against a recursive-SQL closure, and the fraud score's held-out quality."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from ledgerflow.jobs import models as J
 from ledgerflow.jobs.reports import open_warehouse
 from ledgerflow.operators.linkage import connected_components
 from ledgerflow.operators.sql import reference_sql
+from ledgerflow.plans.dormancy_model import dormancy_risk
 from ledgerflow.plans.fraud_model import holdout_rule, train_and_score, transaction_features
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -47,3 +50,14 @@ def test_fraud_score_holdout_auc(spark, folder, request):
     assert scores.count() == wh.transactions.select("transaction_id").distinct().count()
     assert scores.where((F.col("score") < 0) | (F.col("score") > 1) | F.col("score").isNull()).count() == 0
     assert features.where(holdout_rule(F.col("transaction_id"))).count() > 0
+
+
+def test_dormancy_scores_know_nothing_after_the_cut_off(spark, sf001):
+    wh, cal = open_warehouse(spark, sf001)
+    model = dormancy_risk(wh, cal)
+    assert model.holdout_auc >= 0.75
+    scores = {r["account_id"]: r["score"] for r in model.scores.collect()}
+    opened = wh.account.where("open_date <= '2024-06-30' and (close_date is null or close_date > '2024-06-30')")
+    assert len(scores) == opened.count() and all(0 <= s <= 1 for s in scores.values())
+    early = replace(wh, transactions=wh.transactions.where(F.col("transaction_date_id") <= cal.id_of("2024-06-30")), account=wh.account.withColumn("status", F.lit("Closed")))
+    assert {r["account_id"]: pytest.approx(r["score"]) for r in dormancy_risk(early, cal).scores.collect()} == scores

@@ -16,7 +16,7 @@ from ledgerflow.streaming.sql import reference_sql
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 WITH_SQL = [
-    "decode_events", "take_events", "to_detail_points", "write_points", "stream_points_job",
+    "amount_anomalies", "decode_events", "take_events", "to_detail_points", "write_points", "stream_points_job",
     "to_amount_points", "read_spool", "publish_events", "archive_events", "dedupe_redelivered_lines",
     "volume_over_time", "threshold_alerts", "status_breakdown", "age_distribution",
     "customer_demographics", "event_lateness_profile", "hot_accounts_daily", "event_quarantine_summary",
@@ -418,3 +418,13 @@ def test_topic_feeds_archive_store_and_quarantine(spark, folder, workdir, reques
         want[r["bucket"]] = (n[0] + 1, n[1] + r["good"], n[2] + (not r["good"]))
     assert got == want
     assert {tuple(r) for r in J.topic_to_archive_and_points(spark, base).collect()} == {(k, *v) for k, v in want.items()}
+
+
+def test_stalled_and_busy_hours_stand_out(spark):
+    # Made-up hours: two days around 100, none at 03:00 on the third day, then 500.
+    start = dt.datetime(2024, 12, 1)
+    rows = [(start + dt.timedelta(hours=h), c, 100.0 + h % 3) for h in range(60) if h != 51 for c in ("EUR", None)] + [(start + dt.timedelta(hours=60), "EUR", 500.0)]
+    got = M.amount_anomalies(spark.createDataFrame(rows, "window_start timestamp, currency string, total_amount double")).collect()
+    assert sorted((r["window_start"], str(r["currency"]), r["total_amount"]) for r in got) == [
+        (start + dt.timedelta(hours=51), "EUR", 0.0), (start + dt.timedelta(hours=51), "None", 0.0), (start + dt.timedelta(hours=60), "EUR", 500.0)
+    ]
