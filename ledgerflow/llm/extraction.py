@@ -32,19 +32,20 @@ PRIME = (1 << 61) - 1
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var".split())
 PROSE = set("p h1 h2 h3 h4 h5 h6 li blockquote pre dt dd td th tr figcaption".split())
+SENTENCE_ENDS = ".!?…。！？"
 FURNITURE = set(
     "head script style noscript template nav footer aside form button select textarea iframe object svg canvas audio video dialog menu title".split()
 )
 # Names of page furniture in class, id and role values.
 MARKS = set(
-    "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist consent cookie cookies copyright "
+    "ad ads adsbygoogle adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist consent cookie cookies copyright "
     "disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices overlay pager pagination popup promo "
     "promoted related reply replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget contentinfo complementary".split()
 )
 # Words that may stand beside them: "sidebar-left" is a sidebar, "has-sidebar" and "category-social" are not.
 BESIDE = set(
-    "area bar block body bottom box button buttons center container desktop form group icons inner item items left link links list main mobile "
-    "outer page panel placeholder posts primary right row secondary section site slot sticky top unit wrap wrapper".split()
+    "area articles bar block body bottom box button buttons center container desktop form google group icons inner item items left link links list main mobile "
+    "outer page panel placeholder posts primary reader right row secondary section site slot sticky top unit user v wrap wrapper x".split()
 )
 HEADERS = set("header masthead banner".split())
 PLAIN, ARTICLE, SPARE = range(3)
@@ -136,6 +137,15 @@ class Page(HTMLParser):
             while self._pop() != tag:
                 pass
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """A comment that never ends takes the rest of the page."""
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![if x]>`` mean nothing in a page and end at the next ``>``."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def handle_data(self, data: str) -> None:
         if not (self.stack and self.stack[-1][1]):
             self.text.append(data)
@@ -144,13 +154,14 @@ class Page(HTMLParser):
         """Elements that may belong to a template, with a hash of their tag and blocks.
 
         Prose inside an article is never one: articles may quote each other.
+        A sentence is prose in any element.
         """
         sums, powers = [0], [1]
         for block in self.blocks:
             sums.append((sums[-1] * 1_000_003 + _text_hash(block)) % PRIME)
             powers.append(powers[-1] * 1_000_003 % PRIME)
         for e in self.elements:
-            if e.tag not in ("html", "body", "main", "article") and not (e.article and e.tag in PROSE):
+            if e.tag not in ("html", "body", "main", "article") and not (e.article and (e.tag in PROSE or e.last - e.first == 1 and self.blocks[e.first][-1] in SENTENCE_ENDS)):
                 yield e, (sums[e.last] - sums[e.first] * powers[e.last - e.first] + _text_hash(e.tag)) % PRIME
 
     def main_text(self, templates: set[int]) -> str:

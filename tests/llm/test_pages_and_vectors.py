@@ -58,6 +58,20 @@ def test_names_that_only_mention_furniture_keep_the_article():
     assert Page(f'<div class="content no-sidebar">Plain</div>{aside}').main_text(set()) == "Plain"
 
 
+def test_odd_markup_and_marked_blocks_leave_no_text():
+    # Made-up pages with broken markup, and an article that holds blocks named as furniture.
+    assert Page("<article><p>One</p><![x[ y ]]><![CDATA[ z ]]><p>Two</p><!-- open <p>Three</p></article>").main_text(set()) == "One\nTwo"
+    names = "reader-comments user-comments ad-728x90 google-ad adsbygoogle cookie-consent-v2 related-articles".split()
+    blocks = "".join(f'<div class="{name}">x</div>' for name in names)
+    assert Page(f"<article><p>One</p>{blocks}</article>").main_text(set()) == "One"
+
+
+def test_sentences_that_articles_share_stay(spark):
+    rows = [(f"http://a.example/{i}", f"<article><div>Heat the oven to 180 degrees.</div><div>Share this</div><p>dish {i}</p></article>") for i in range(8)]
+    got = extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r["text"] for r in got) == [f"Heat the oven to 180 degrees.\ndish {i}" for i in range(8)]
+
+
 def test_site_template_goes(spark):
     rows = [(i, f"http://a.example/{i}", f"<div><div>Our site says hello</div><div>story {i} text</div></div>") for i in range(8)]
     rows += [(9, None, None), (10, "http://b.example/", "<div>Our site says hello</div>")]
