@@ -57,7 +57,7 @@ def _letters(texts: pa.Array) -> pa.Array:
 def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS, model: str | None = None) -> Languages:
     """Piece probabilities of each ``lang`` from about ``texts`` different texts of it, drawn by their hash, or all if it has fewer.
 
-    Rows without text or lang are left out.  At least one labelled row is needed.
+    Rows without text or lang are left out.  Without any other row no language is known.
     """
     path = model or default_model()
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
@@ -65,7 +65,7 @@ def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS, model: str
     found = labelled.groupBy("lang", "hash").count().groupBy("lang").agg(F.sum("count").alias("rows"), F.count("*").alias("different")).collect()
     shares = {r["lang"]: r["rows"] for r in found}
     if not shares:
-        raise ValueError("no labelled text to learn languages from")
+        return Languages([], np.zeros(0), np.zeros(0, np.uint64), np.zeros((0, 0)), [])
     names = sorted(shares)
     drawn = labelled.sparkSession.createDataFrame([(r["lang"], min(1.0, texts / r["different"])) for r in found], "lang string, part double")
     place = F.pmod("hash", F.lit(1 << 30)) / (1 << 30)
@@ -156,6 +156,8 @@ def _word_scores(words: list[bytes], known: Languages) -> np.ndarray:
 def _predict(learned: Broadcast):
     def predict(texts: pa.Array) -> list:
         known = learned.value
+        if not known.names:
+            return [[UNKNOWN] * len(texts), np.zeros(len(texts))]
         words = word_hashes(_letters(texts))
         _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         raw = words.data.tobytes()
