@@ -30,9 +30,10 @@ def _fold(column: str, folds: int) -> Column:
 
 
 def labelled_documents(spark: SparkSession, base_dir: str, docs: DataFrame) -> DataFrame:
-    """(text, label) of the documents whose quality may be learned from."""
+    """(text, label, text_hash) of the documents whose quality may be learned from."""
     labels = read_parquet_table(spark, base_dir, "labels").where("quality is not null and doc_id is not null").where(_fold("doc_id", 5) != 0)
-    return docs.join(labels.groupBy("doc_id").agg(F.max("quality").alias("label")), "doc_id").select("text", "label")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return texts.join(labels.groupBy("doc_id").agg(F.max("quality").alias("label")), "doc_id").select("text", "label", "text_hash")
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -67,9 +67,12 @@ def learn_voters(labelled: DataFrame, rows: int = LABELLED_ROWS) -> Voters:
     """Latent vectors of at most ``rows`` different labelled texts (text, label 0 or 1), those with the smallest text hash.
 
     Copies of a text are one voter with their mean label.  Rows without a text
-    or label are left out.  At least one is needed.
+    or label are left out; without any other row all texts will score 0.5.  A
+    column ``text_hash`` is used if there is one: with it the texts of a joined
+    table need not be shuffled to choose among them.
     """
-    hashed = labelled.where("text is not null and label is not null").select("text", "label", F.xxhash64("text").alias("hash"))
+    text_hash = F.col("text_hash") if "text_hash" in labelled.columns else F.xxhash64("text")
+    hashed = labelled.where("text is not null and label is not null").select("text", "label", text_hash.alias("hash"))
     last = hashed.select("hash").distinct().orderBy("hash").limit(rows).agg(F.max("hash")).first()[0]
     voters = hashed.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.first("text").alias("text"), F.avg("label").alias("label"))
     sample = voters.orderBy("hash").select("text", "label")
@@ -79,15 +82,23 @@ def learn_voters(labelled: DataFrame, rows: int = LABELLED_ROWS) -> Voters:
 
     found = with_columns(sample, ["text"], "terms binary", weigh, ["label"]).toArrow()
     if not found.num_rows:
-        raise ValueError("no labelled texts to learn from")
+        return Voters(np.ones(3 * TERMS, np.float32), np.zeros((3 * TERMS, 1), np.float32), np.zeros((1, 1), np.float32), np.full(1, 0.5, np.float32))
     terms = np.frombuffer(b"".join(found["terms"].to_pylist()), np.float32).reshape(found.num_rows, -1)
     weights = np.log((1 + len(terms)) / (1 + (terms > 0).sum(0))).astype(np.float32) + 1
     weighed = terms * weights
-    _, axes = np.linalg.eigh(weighed.T @ weighed)
-    axes = np.ascontiguousarray(axes[:, : -LATENT - 1 : -1])
+    axes = leading_axes(weighed, LATENT)
     return Voters(weights, axes, _unit(weighed @ axes), found["label"].to_numpy().astype(np.float32))
 
 
+def leading_axes(rows: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
+    """The ``count`` leading right singular vectors of ``rows``, by subspace iteration: no square matrix of all terms is built."""
+    space = np.random.default_rng(0).normal(size=(rows.shape[1], count + 16)).astype(np.float32)
+    for _ in range(rounds):
+        space, _ = np.linalg.qr(rows.T @ (rows @ space))
+    _, _, turn = np.linalg.svd(rows @ space, full_matrices=False)
+    return np.ascontiguousarray((space @ turn.T)[:, :count])
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 

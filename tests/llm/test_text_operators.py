@@ -155,3 +155,9 @@ def test_empty_tables(docs):
     none = docs.where("false")
     for made in (remove_repeats(none), similar_groups(none), encode_pieces(none), pack(token_pieces(none))):
         assert made.count() == 0
+
+
+def test_nothing_to_learn_from(docs):
+    none = docs.where("false").select("text", F.lit(1).alias("label"), F.lit("en").alias("lang"))
+    assert {r["score"] for r in score_quality(docs, learn_voters(none), ["doc_id"]).collect()} == {0.5}
+    assert {(r["lang_pred"], r["score"]) for r in predict_language(docs, learn_languages(none), ["doc_id"]).collect()} == {("und", 0.0)}
