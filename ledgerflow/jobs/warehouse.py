@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.jobs.reports import open_warehouse
 from ledgerflow.operators.ranking import assign_surrogate_keys as dense_keys
+from ledgerflow.plans import fact_load as L
 from ledgerflow.plans import warehouse as W
 from ledgerflow.session import scratch_path
 from ledgerflow.sources.commits import CommitLog
@@ -51,3 +52,10 @@ def monthly_transaction_summary(spark: SparkSession, base_dir: str) -> DataFrame
     wh, cal = open_warehouse(spark, base_dir)
     store = CommitLog(spark, scratch_path(spark, "summaries"))
     return W.refresh_monthly_summary(wh, cal, store)
+
+
+def incremental_warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loads the stored transactions month by month; returns what each load added to the monthly summary."""
+    wh, cal = open_warehouse(spark, base_dir)
+    store = CommitLog(spark, scratch_path(spark, "monthly-loads"))
+    return L.load_by_month(wh.transactions, wh.account, wh.branch, cal, store)

@@ -224,13 +224,11 @@ def transaction_summary(wh: Warehouse, cal: Calendar) -> DataFrame:
     )
 
 
-def monthly_transaction_summary(wh: Warehouse, cal: Calendar) -> DataFrame:
-    """Count, exact total and average amount per year, month and type."""
-    t = wh.transactions.where(
-        cal.covers(F.col("transaction_date_id")) & is_known(F.col("transaction_type_id"))
-    )
+def monthly_totals(facts: DataFrame, cal: Calendar) -> DataFrame:
+    """Count and exact total per year, month and type of the facts that have a day and a type."""
+    dated = facts.where(cal.covers(F.col("transaction_date_id")) & is_known(F.col("transaction_type_id")))
     day = cal.day(F.col("transaction_date_id"))
-    monthly = t.groupBy(
+    monthly = dated.groupBy(
         F.year(day).alias("year"), F.month(day).alias("month"), "transaction_type_id"
     ).agg(F.count(F.lit(1)).alias("transaction_count"), F.sum("amount").alias("total_amount"))
     return monthly.select(
@@ -239,10 +237,15 @@ def monthly_transaction_summary(wh: Warehouse, cal: Calendar) -> DataFrame:
         type_name(F.col("transaction_type_id")).alias("type_name"),
         "transaction_count",
         F.col("total_amount").cast("decimal(25,2)").alias("total_amount"),
-        (F.col("total_amount").cast("double") / F.col("transaction_count")).alias("avg_amount"),
     )
 
 
+def monthly_transaction_summary(wh: Warehouse, cal: Calendar) -> DataFrame:
+    """Count, exact total and average amount per year, month and type."""
+    average = F.col("total_amount").cast("double") / F.col("transaction_count")
+    return monthly_totals(wh.transactions, cal).withColumn("avg_amount", average)
+
+
 MONTHLY_SUMMARY = "monthly_transaction_summary"
 
 
