@@ -39,6 +39,12 @@ def type_name(type_id: Column) -> Column:
     return F.element_at(_lookup(2), type_id.cast("int"))
 
 
+def type_id(name: Column) -> Column:
+    """The id of an exact type name; null for any other text."""
+    pairs = [F.lit(value) for row in TRANSACTION_TYPES for value in (row[2], row[0])]
+    return F.try_element_at(F.create_map(*pairs), name)
+
+
 def category(type_id: Column) -> Column:
     return F.element_at(_lookup(3), type_id.cast("int"))
 

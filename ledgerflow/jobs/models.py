@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.jobs.reports import open_warehouse
 from ledgerflow.operators.linkage import customer_duplicate_clusters as clusters
 from ledgerflow.plans.dormancy_model import dormancy_risk
+from ledgerflow.plans.forecast import branch_volume_forecast as forecast_volume
+from ledgerflow.plans.forecast import forecast_errors
 from ledgerflow.plans.fraud_model import train_and_score, transaction_features
 from ledgerflow.session import scratch_path, use_utc
 from ledgerflow.sources.tables import read_parquet_table
 
+FORECAST_MONTH = ("2024-12-01", "2024-12-31")
+
 
 def customer_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
@@ -36,3 +40,13 @@ def dormancy_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     spark.createDataFrame([(model.holdout_auc,)], "holdout_auc double").coalesce(1).write.parquet(out + "/metrics")
     model.scores.write.parquet(out + "/scores")
     return spark.read.parquet(out + "/scores")
+
+
+def branch_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecasts every branch's last month; its error and that of a simple forecast are written next to it."""
+    wh, cal = open_warehouse(spark, base_dir)
+    out = scratch_path(spark, "branch-forecast")
+    forecast_volume(wh, cal, *FORECAST_MONTH).write.parquet(out + "/forecast")
+    forecast = spark.read.parquet(out + "/forecast")
+    forecast_errors(forecast, wh, cal, *FORECAST_MONTH).write.parquet(out + "/errors")
+    return forecast

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.jobs.reports import open_warehouse
+from ledgerflow.functions.calendar import Calendar
+from ledgerflow.jobs.reports import AS_OF, CALENDAR_YEARS, open_warehouse
 from ledgerflow.operators.ranking import assign_surrogate_keys as dense_keys
 from ledgerflow.plans import fact_load as L
+from ledgerflow.plans import source_warehouse as SW
 from ledgerflow.plans import warehouse as W
-from ledgerflow.session import scratch_path
+from ledgerflow.session import scratch_path, use_utc
 from ledgerflow.sources.commits import CommitLog
+from ledgerflow.sources.documents import scan_documents
+from ledgerflow.sources.tables import read_parquet_table
 
 
 def calendar_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -59,3 +63,12 @@ def incremental_warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
     wh, cal = open_warehouse(spark, base_dir)
     store = CommitLog(spark, scratch_path(spark, "monthly-loads"))
     return L.load_by_month(wh.transactions, wh.account, wh.branch, cal, store)
+
+
+def warehouse_from_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fills a new warehouse from the documents and the customer extract; returns each fact with its dimensions."""
+    use_utc(spark)
+    cal = Calendar.years_to(AS_OF, CALENDAR_YEARS)
+    docs = scan_documents(spark, f"{base_dir.rstrip('/')}/txn_docs.parquet")
+    store = CommitLog(spark, scratch_path(spark, "source-warehouse"))
+    return SW.facts_with_dimensions(SW.fill_warehouse(docs, read_parquet_table(spark, base_dir, "src_customers"), cal, store), cal)
