@@ -18,10 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.session import stored
+
 SHARED_BYTES = 100
-RECORDS_PER_FILE = 10_000
+FILE_BYTES = 64 << 20
+READ_BYTES = 1 << 16
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
+# What a revisit record stands for: the same payload, by its digest.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
@@ -30,12 +35,14 @@ def archive_records(pages: DataFrame) -> DataFrame:
 
     Of equal payloads of SHARED_BYTES or more, the page with the smallest
     page_id is a response and the others revisit it.  Null html is an empty
-    payload, a null url is left out of the record.
+    payload, a null url is left out of the record.  Repeated rows are records
+    of their own.  The digests that recur are stored first: while they are few,
+    their real size lets Spark look them up where the pages lie.
     """
     rows = pages.select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256)).withColumn("size", F.octet_length("payload"))
     first = rows.where(F.col("size") >= SHARED_BYTES).groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    rows = rows.join(first.select("digest", "first_id"), "digest", "left")
+    rows = rows.join(stored(first.select("digest", "first_id"), "repeated-payloads"), "digest", "left")
     again = F.coalesce(F.col("first_id") != F.col("page_id"), F.lit(False))
     block = F.when(again, F.lit(HTTP_HEAD).cast("binary")).otherwise(F.concat(F.lit(HTTP_HEAD).cast("binary"), "payload"))
     head = F.concat(
@@ -45,7 +52,7 @@ def archive_records(pages: DataFrame) -> DataFrame:
         F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Date: 1970-01-01T00:00:00Z"),
         F.coalesce(F.concat(F.lit("\r\nWARC-Target-URI: "), F.regexp_replace("url", "[\r\n]", " ")), F.lit("")),
-        F.when(again, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first_id").cast("string"), F.lit(">"))).otherwise(""),
+        F.when(again, F.concat(F.lit(f"\r\nWARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: <urn:page:"), F.col("first_id").cast("string"), F.lit(">"))).otherwise(""),
         F.lit("\r\nWARC-Payload-Digest: sha256:"),
         F.col("digest"),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
@@ -59,10 +66,12 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """Write the records of ``pages`` as uncompressed WARC files under ``path``, on any storage that Spark writes to.
 
     Spark's text writer stores the bytes of a value as they are and ends each
-    with a newline, which is the last byte of every record.
+    with a newline, which is the last byte of every record.  A file takes as
+    many records as make FILE_BYTES at the pages' mean size.
     """
+    mean = pages.agg(F.avg(F.octet_length("html"))).first()[0] or 0
     records = archive_records(pages).select(F.expr("cast(substring(record, 1, octet_length(record) - 1) as string)").alias("value"))
-    records.write.option("lineSep", "\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records.write.option("lineSep", "\n").option("maxRecordsPerFile", int(FILE_BYTES / (mean + 500)) + 1).text(path)
 
 
 class Found(NamedTuple):
@@ -101,12 +110,15 @@ def _record(data: bytes, at: int) -> Found | None:
 
 def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
     """The gzip member at ``at`` unpacked, and its length; None if it is damaged."""
-    unpack = zlib.decompressobj(31)
-    try:
-        plain = unpack.decompress(data[at:]) + unpack.flush()
-    except zlib.error:
-        return None
-    return (plain, len(data) - at - len(unpack.unused_data)) if unpack.eof else None
+    unpack, plain, end = zlib.decompressobj(31), [], at
+    while not unpack.eof and end < len(data):
+        part = data[end : end + READ_BYTES]
+        try:
+            plain.append(unpack.decompress(part))
+        except zlib.error:
+            return None
+        end += len(part) - len(unpack.unused_data)
+    return (b"".join(plain), end - at) if unpack.eof else None
 
 
 def salvage(data: bytes) -> Iterator[Found]:

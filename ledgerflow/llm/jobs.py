@@ -54,13 +54,18 @@ def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Archive all pages and report every record as read back, revisits with the payload of the page they refer to."""
+    """Archive all pages and report every record as read back, revisits with the payload of the page they refer to.
+
+    Byte ranges that belong to no valid record are kept in a table beside the archives.
+    """
     path = scratch_path(spark, "warc")
     write_archives(read_parquet_table(spark, base_dir, "pages"), path)
     number = lambda name: F.regexp_extract(name, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
-    found = read_archives(spark, path).where("record_type != 'gap'")
     found = stored(
-        found.select(
+        read_archives(spark, path).select(
+            "file",
+            "start",
+            "length",
             number("record_id").alias("page_id"),
             F.octet_length("payload").cast("long").alias("payload_bytes"),
             F.sha2("payload", 256).alias("payload_digest"),
@@ -69,6 +74,8 @@ def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
         ),
         "records",
     )
+    found.where("record_type = 'gap'").select("file", "start", "length").write.parquet(path + "-gaps")
+    found = found.drop("file", "start", "length")
     full = found.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").dropDuplicates(["refers_to"])
     again = found.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(full, "refers_to", "left")
     return found.where("record_type = 'response'").unionByName(again)

@@ -6,7 +6,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import neighbours
+from ledgerflow.llm import archives, neighbours
 from ledgerflow.llm.archives import read_archives, salvage, write_archives
 from ledgerflow.llm.extraction import Page, extract_main_text
 from ledgerflow.llm.neighbours import near_duplicates
@@ -40,6 +40,21 @@ def test_salvage_finds_records_after_damage():
     assert list(salvage(b"")) == []
 
 
+def test_many_members_are_read_in_linear_time():
+    member = gzip.compress(record(b"x" * 50))
+    found = list(salvage(member * 30_000))
+    assert len(found) == 30_000 and {f.payload for f in found} == {b"x" * 50}
+
+
+def test_archive_files_are_bounded_by_bytes(spark, workdir, monkeypatch):
+    monkeypatch.setattr(archives, "FILE_BYTES", 20_000)
+    pages = spark.range(50).select(F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.repeat(F.col("id").cast("string"), 2000).alias("html"))
+    write_archives(pages.coalesce(1), workdir + "/warc")
+    sizes = [r["length"] for r in spark.read.format("binaryFile").load(workdir + "/warc").select("length").collect()]
+    assert len(sizes) > 5 and max(sizes) < 40_000
+    assert read_archives(spark, workdir + "/warc").where("record_type = 'response'").count() == 50
+
+
 def test_page_without_furniture():
     html = """<html><head><title>t</title></head><body><header>H</header><nav><a>m</a></nav><div class="cookie-notice">c</div>
     <article><h1>Title &amp; more</h1><p><b>One<br>two<p>three <i>four</i></p><div class="comments"><p>me too</p></div></article>
