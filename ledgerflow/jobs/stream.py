@@ -19,6 +19,7 @@ from ledgerflow.streaming import decode as D
 from ledgerflow.streaming import jobs as S
 from ledgerflow.streaming import metrics as M
 from ledgerflow.streaming import points as P
+from ledgerflow.streaming import sessions
 
 LINES = "event_lines"
 ALERT_THRESHOLD = 50000.0
@@ -140,6 +141,13 @@ def status_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.latest_rows(spark, out, ["transaction_status"], schema)
 
 
+def account_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bursts of activity per account, for fraud review."""
+    out = scratch_path(spark, "sessions")
+    sessions.account_sessions(_stream_for_parsing(spark, base_dir), out, out + "-checkpoint")
+    return sessions.current_sessions(spark, out)
+
+
 def stream_points_job(spark: SparkSession, base_dir: str) -> DataFrame:
     out = scratch_path(spark, "points")
     S.points_job(_stream_for_parsing(spark, base_dir), out + "/store", out + "/quarantine", out + "/checkpoint")

@@ -167,8 +167,8 @@ def _newest_per_key(rows: DataFrame, keys: Sequence[str], schema: T.StructType)
     return newest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others]).select(*schema.names)
 
 
-def latest_rows(spark: SparkSession, target: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The newest version of each keyed row written by update-mode batches.
+def latest_rows(spark: SparkSession, target: str, keys: Sequence[str], schema: T.StructType, upto: int | None = None) -> DataFrame:
+    """The newest version of each keyed row written by update-mode batches, or by those up to batch ``upto``.
 
     Reads the newest compacted snapshot (if any) plus only the batch folders
     written after it; the batch-id filter prunes older folders at listing.
@@ -176,16 +176,18 @@ def latest_rows(spark: SparkSession, target: str, keys: Sequence[str], schema: T
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     snapshots = CommitLog(spark, f"{target}/{SNAPSHOTS}")
     base = snapshots.read_latest("latest", full)
-    upto = base.agg(F.max("batch_id").alias("m")).first()["m"] if snapshots.latest_run("latest") else None
+    held = base.agg(F.max("batch_id").alias("m")).first()["m"] if snapshots.latest_run("latest") else None
     rows = read_or_empty(spark, target, full)
     if upto is not None:
-        rows = base.unionByName(rows.where(F.col("batch_id") > F.lit(upto)))
+        rows = rows.where(F.col("batch_id") <= F.lit(upto))
+    if held is not None:
+        rows = base.unionByName(rows.where(F.col("batch_id") > F.lit(held)))
     return _newest_per_key(rows, keys, schema)
 
 
 def compact(spark: SparkSession, target: str, keys: Sequence[str], schema: T.StructType, batch_id: int) -> None:
     """Publish the newest row per key as of ``batch_id`` as a snapshot (rows tagged with that id)."""
-    latest = latest_rows(spark, target, keys, schema).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    latest = latest_rows(spark, target, keys, schema, batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
     CommitLog(spark, f"{target}/{SNAPSHOTS}").replace("latest", latest)
 
 
