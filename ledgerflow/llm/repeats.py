@@ -114,11 +114,16 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     whole = found.join(kinds.where("n > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select("text_id", "start", F.col("size").alias("n_windows"))
 
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("twice").alias("twice")).where("kinds > 1 or twice").select("anchor")
-    each = found.join(kinds.join(mixed, "anchor").select("row", "n"), "row")
-    each = each.select("anchor", "n", "text_id", "start", F.posexplode("windows").alias("offset", "window"))
-    twice = each.groupBy("anchor", "window").agg(F.sum("n").alias("total")).where("total > 1").select("anchor", "window")
+    # Window hashes are most of the data: filters keep those that can't matter from being shuffled.
+    compared = stored(kinds.join(mixed, "anchor").select("row", "n"), "compared")
+    hashed = found.select("anchor", "text_id", "start", "windows", "row", F.xxhash64("row").alias("hash"))
+    held = holding(hashed, "hash", hash_filter(compared.select(F.xxhash64("row").alias("hash"))), True)
+    each = stored(held.join(compared, "row").select("anchor", "n", "text_id", "start", "windows"), "windows")
+    counted = each.select("anchor", "n", F.explode("windows").alias("window")).groupBy("anchor", "window").agg(F.sum("n").alias("total"))
+    twice = stored(counted.where("total > 1").select("anchor", "window"), "repeated-windows")
+    single = each.where("n = 1").select("anchor", "text_id", "start", F.posexplode("windows").alias("offset", "window"))
     single = (
-        each.where("n = 1")
+        holding(single, "window", hash_filter(twice.select(F.col("window").alias("hash"))), True)
         .join(twice, ["anchor", "window"])
         .select("text_id", (F.col("start") + F.col("offset")).alias("start"), F.lit(1).alias("n_windows"))
     )
