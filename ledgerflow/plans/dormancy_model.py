@@ -13,11 +13,10 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import Calendar, as_date
@@ -57,6 +56,15 @@ def with_label(features: DataFrame, wh: Warehouse, cal: Calendar, day: dt.date,
     return features.join(active, "account_id", "left").withColumn("label", F.col("active").isNull().cast("double")).drop("active")
 
 
+def _probability(scaler: StandardScalerModel, model: LogisticRegressionModel) -> Column:
+    """The model's probability as plain arithmetic, so that scoring ships no fitted model to the tasks."""
+    margin = F.lit(float(model.intercept))
+    for name, weight, mean, deviation in zip(FEATURES, model.coefficients, scaler.mean, scaler.std):
+        scale = float(weight / deviation) if deviation else 0.0
+        margin = margin + (F.col(name) - F.lit(float(mean))) * F.lit(scale)
+    return 1 / (1 + F.exp(-margin))
+
+
 def dormancy_risk(wh: Warehouse, cal: Calendar, cut_off="2024-06-30", horizon: int = 180, held_out: int = 5) -> DormancyModel:
     """A score from 0 to 1 for every account open at ``cut_off``, higher for accounts likelier to fall dormant.
 
@@ -72,9 +80,9 @@ def dormancy_risk(wh: Warehouse, cal: Calendar, cut_off="2024-06-30", horizon: i
     if len(outcomes) < 2:
         return DormancyModel(now.select("account_id", F.lit((outcomes or [0.0])[0]).alias("score")), float("nan"))
     steps = [VectorAssembler(inputCols=FEATURES, outputCol="raw"), StandardScaler(inputCol="raw", outputCol="features", withMean=True)]
-    model = Pipeline(stages=[*steps, LogisticRegression(maxIter=50, regParam=0.001)]).fit(past)
-    scored = model.transform(now).select("account_id", vector_to_array("probability").getItem(1).alias("score"))
-    measured = with_label(scored.where(kept_out), wh, cal, day, horizon)
+    _, scaler, model = Pipeline(stages=[*steps, LogisticRegression(maxIter=50, regParam=0.001)]).fit(past).stages
+    scored = now.select("account_id", _probability(scaler, model).alias("score"))
+    measured = stored(with_label(scored.where(kept_out), wh, cal, day, horizon), "dormancy-measured")
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", metricName="areaUnderROC").evaluate(measured)
     log.info("dormancy model: held-out AUC %.4f", auc)
     return DormancyModel(scored, auc)

@@ -61,3 +61,9 @@ def test_dormancy_scores_know_nothing_after_the_cut_off(spark, sf001):
     assert len(scores) == opened.count() and all(0 <= s <= 1 for s in scores.values())
     early = replace(wh, transactions=wh.transactions.where(F.col("transaction_date_id") <= cal.id_of("2024-06-30")), account=wh.account.withColumn("status", F.lit("Closed")))
     assert {r["account_id"]: pytest.approx(r["score"]) for r in dormancy_risk(early, cal).scores.collect()} == scores
+
+
+def test_dormancy_scores_need_no_fitted_model_in_the_tasks(spark, sf001):
+    """Scores are arithmetic on stored columns; a fitted model can't always be sent to tasks."""
+    wh, cal = open_warehouse(spark, sf001)
+    assert "UDF" not in dormancy_risk(wh, cal).scores._jdf.queryExecution().toString()
