@@ -386,6 +386,22 @@ def test_a_stop_inside_a_batch_repeats_no_events(spark, workdir):
     assert sorted(n for part in seen for n in part) == list(range(750))
 
 
+def test_parts_taken_together_keep_their_size(spark, workdir):
+    """750 lines make 38 parts of 20 events; ten of them are handled in one call."""
+    rows = [("spool/p/f.json", i, json.dumps(_event(i)), dt.datetime(2024, 12, 1)) for i in range(750)]
+    spark.createDataFrame(rows, D.LINE_SCHEMA).write.parquet(workdir + "/src")
+    calls, parts = [], {}
+
+    def handler(events, batch_id, first):
+        calls.append(first)
+        for r in events.select("part", "line_no").collect():
+            parts.setdefault(r["part"], []).append(r["line_no"])
+
+    S.micro_batches(S.read_line_files(spark, workdir + "/src"), handler, workdir + "/ck", size=20, together=10)
+    assert calls == [0, 10, 20, 30]
+    assert {p: sorted(n) for p, n in parts.items()} == {p: list(range(20 * p, min(20 * p + 20, 750))) for p in range(38)}
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_topic_feeds_archive_store_and_quarantine(spark, folder, workdir, request):
     """A store that fails once between the outputs of a batch changes nothing."""
