@@ -1,16 +1,19 @@
 """Record linkage against a recursive-SQL closure, and the fraud score's held-out quality."""
 
+import datetime as dt
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.calendar import Calendar
 from ledgerflow.jobs import models as J
 from ledgerflow.jobs.reports import open_warehouse
 from ledgerflow.operators.linkage import connected_components
 from ledgerflow.operators.sql import reference_sql
 from ledgerflow.plans.dormancy_model import dormancy_risk
 from ledgerflow.plans.fraud_model import holdout_rule, train_and_score, transaction_features
+from ledgerflow.sources.tables import Warehouse
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 
@@ -63,7 +66,15 @@ def test_dormancy_scores_know_nothing_after_the_cut_off(spark, sf001):
     assert {r["account_id"]: pytest.approx(r["score"]) for r in dormancy_risk(early, cal).scores.collect()} == scores
 
 
-def test_dormancy_scores_need_no_fitted_model_in_the_tasks(spark, sf001):
+def test_dormancy_scores_need_no_fitted_model_in_the_tasks(spark):
     """Scores are arithmetic on stored columns; a fitted model can't always be sent to tasks."""
-    wh, cal = open_warehouse(spark, sf001)
-    assert "UDF" not in dormancy_risk(wh, cal).scores._jdf.queryExecution().toString()
+    cal = Calendar.years_to("2024-12-31", 5)
+    days = ["2023-06-01", "2023-12-20", "2024-03-01", "2024-06-20"]
+    accounts = spark.createDataFrame([(i, dt.date(2022, 1, 1), None) for i in range(1, 41)], "account_id long, open_date date, close_date date")
+    # Every third account is silent after its first transaction.
+    posted = [(i, cal.id_of(d)) for i in range(1, 41) for d in (days[:1] if i % 3 == 0 else days)]
+    transactions = spark.createDataFrame(posted, "account_id long, transaction_date_id int")
+    scores = dormancy_risk(Warehouse(None, None, accounts, transactions, None), cal).scores
+    assert "UDF" not in scores._jdf.queryExecution().toString()
+    found = {r["account_id"]: r["score"] for r in scores.collect()}
+    assert len(found) == 40 and min(found[i] for i in found if i % 3 == 0) > 0.5 > max(found[i] for i in found if i % 3)

@@ -402,13 +402,13 @@ def test_parts_taken_together_keep_their_size(spark, workdir):
     assert {p: sorted(n) for p, n in parts.items()} == {p: list(range(20 * p, min(20 * p + 20, 750))) for p in range(38)}
 
 
-def test_small_files_share_a_batch(spark, sf001, workdir):
+def test_small_files_share_a_batch(spark, workdir):
     """A table of many small files is not taken file by file."""
-    lines = spark.read.parquet(os.path.join(sf001, "event_lines.parquet"))
-    lines.repartition(6).write.parquet(workdir + "/event_lines.parquet")
+    rows = [("spool/p/f.json", i, json.dumps(_event(i)), dt.datetime(2024, 12, 1)) for i in range(60)]
+    spark.createDataFrame(rows, D.LINE_SCHEMA).repartition(6).write.parquet(workdir + "/event_lines.parquet")
     sizes = []
     S.for_each_batch(J._stream(spark, workdir), lambda batch, _: sizes.append(batch.count()), workdir + "/ck")
-    assert sizes == [lines.count()]
+    assert sizes == [60]
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
