@@ -10,6 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerflow.llm import jaccard
 from ledgerflow.llm.jaccard import similar_groups
 from ledgerflow.llm.languages import learn_languages, predict_language
 from ledgerflow.llm.packing import pack, packing_patterns, token_pieces
@@ -81,6 +82,48 @@ def test_groups_match_all_pairs(docs, length, percent):
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_similar_sets_share_a_key(percent):
+    rng = np.random.default_rng(percent)
+    for size in [2, 5, 6, 7, 12, 20, 40, 147, 1000] * 5:
+        one = rng.integers(0, 1 << 63, size).astype(np.uint64)
+        gone = rng.integers(0, size * (100 - percent) // 100 + 1)
+        more = rng.integers(0, (100 * (size - gone) - percent * size) // percent + 1)
+        other = np.concatenate([one[gone:], rng.integers(0, 1 << 63, more).astype(np.uint64)])
+        keys, owner = jaccard._keys([np.sort(one), np.sort(other)], percent)
+        assert gone == more == 0 or set(keys[owner == 0]) & set(keys[owner == 1])
+
+
+def test_a_shared_passage_makes_few_pairs():
+    """Texts that only quote the same 30 words are not compared one by one."""
+    rng = np.random.default_rng(1)
+    quoted = rng.integers(0, 1 << 63, 27).astype(np.uint64)
+    sets = [np.sort(np.concatenate([quoted, rng.integers(0, 1 << 63, 120).astype(np.uint64)])) for _ in range(300)]
+    counts = Counter(jaccard._keys(sets, 85)[0].tolist())
+    every_pair = 300 * 299 // 2
+    assert sum(n * (n - 1) // 2 for n in counts.values()) < every_pair / 50
+
+
+def test_groups_larger_than_a_piece(spark, monkeypatch):
+    """Copies of one text with up to five words changed: some are linked, some only through others, some not at all."""
+    monkeypatch.setattr(jaccard, "SHINGLES_IN_PIECE", 1500)
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(100)]
+    texts = []
+    for i in range(80):
+        near = list(base)
+        for _ in range(rng.randint(0, 5)):
+            near[rng.randrange(30)] = f"x{rng.randrange(3)}"
+        texts.append(" ".join(near))
+    sets = [{tuple(t.split()[k : k + 4]) for k in range(97)} for t in texts]
+    root = list(range(len(sets)))
+    for _ in range(10):
+        for a, b in ((a, b) for a in range(80) for b in range(80) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])):
+            root[a] = root[b] = min(root[a], root[b])
+    got = similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(set(root)) > 1 and {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(root))
+
+
 def test_pieces_match_the_library_and_decode(docs):
     model = sentencepiece.SentencePieceProcessor(model_file=default_model())
     for r in decode_pieces(encode_pieces(docs)).collect():
