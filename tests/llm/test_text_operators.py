@@ -106,7 +106,7 @@ def test_a_shared_passage_makes_few_pairs():
 
 def test_groups_larger_than_a_piece(spark, monkeypatch):
     """Copies of one text with up to five words changed: some are linked, some only through others, some not at all."""
-    monkeypatch.setattr(jaccard, "SHINGLES_IN_PIECE", 1500)
+    monkeypatch.setattr(jaccard, "SHINGLES_IN_PIECE", 6000)
     rng = random.Random(3)
     base = [f"w{i}" for i in range(100)]
     texts = []
@@ -116,9 +116,10 @@ def test_groups_larger_than_a_piece(spark, monkeypatch):
             near[rng.randrange(30)] = f"x{rng.randrange(3)}"
         texts.append(" ".join(near))
     sets = [{tuple(t.split()[k : k + 4]) for k in range(97)} for t in texts]
+    links = [(a, b) for a in range(80) for b in range(80) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
     root = list(range(len(sets)))
     for _ in range(10):
-        for a, b in ((a, b) for a in range(80) for b in range(80) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])):
+        for a, b in links:
             root[a] = root[b] = min(root[a], root[b])
     got = similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert len(set(root)) > 1 and {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(root))
