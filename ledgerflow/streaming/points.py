@@ -94,7 +94,8 @@ def _shortest_double(v: Column) -> Column:
     power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
     whole = F.concat(F.rpad(digits, power + 1, "0"), F.lit("."), F.when(F.length(digits) > power + 1, F.substring(digits, power + 2, F.length(digits))).otherwise("0"))
     part = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
-    return F.when(power.isNull(), text).otherwise(F.concat(sign, F.when(power >= 0, whole).otherwise(part)))
+    # Few numbers have an exponent: the others are spared the pattern searches.
+    return F.when(F.contains(text, F.lit("E")), F.concat(sign, F.when(power >= 0, whole).otherwise(part))).otherwise(text)
 
 
 def _field_text(name: str, dtype: T.DataType) -> Column:

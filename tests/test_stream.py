@@ -137,6 +137,11 @@ def test_point_numbers_are_exact(spark, number, text):
     assert row[0] == text and float(row[0]) == number
 
 
+def test_plain_numbers_need_no_pattern_search(spark):
+    plan = spark.range(1).select(P._shortest_double(F.rand())).select("*")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("CASE WHEN Contains") < plan.index("regexp_extract")
+
+
 def test_only_whole_json_objects_count(spark):
     # Made-up lines: one object, trailing text, two objects, a broken one.
     lines = spark.createDataFrame([('{"a":1}',), ('{"a":1} x',), ('{"a":1},{"a":2}',), ('{"a":',)], "value string")
