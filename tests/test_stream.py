@@ -416,6 +416,21 @@ def test_small_files_share_a_batch(spark, workdir):
     assert sizes == [60]
 
 
+def test_state_is_divided_by_cores(spark, workdir):
+    """Each batch opens every partition of the state, so their number follows the cores, not a setting for large shuffles."""
+    rows = [("spool/p/f.json", i % 40, "{}", dt.datetime(2024, 12, 1)) for i in range(60)]
+    spark.createDataFrame(rows, D.LINE_SCHEMA).write.parquet(workdir + "/src")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    try:
+        S.dedupe_lines(S.read_line_files(spark, workdir + "/src"), workdir + "/out", workdir + "/ck")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert spark.read.parquet(workdir + "/out").count() == 40
+    assert len([d for d in os.listdir(workdir + "/ck/state/0") if d.isdigit()]) == 32
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_topic_feeds_archive_store_and_quarantine(spark, folder, workdir, request):
     """A store that fails once between the outputs of a batch changes nothing."""
