@@ -465,6 +465,15 @@ def test_topic_feeds_archive_store_and_quarantine(spark, folder, workdir, reques
     assert {tuple(r) for r in J.topic_to_archive_and_points(spark, base).collect()} == {(k, *v) for k, v in want.items()}
 
 
+def test_delivered_lines_meet_by_their_hashes(spark):
+    archived = spark.createDataFrame([(dt.datetime(2024, 12, 1), json.dumps(_event(1)))], "bucket timestamp, value string")
+    held = spark.createDataFrame([("a line of no message",)], "line string")
+    rejected = spark.createDataFrame([], "arrived_at timestamp, reason string")
+    summary = S.delivery_summary(archived, held, rejected)
+    assert "hashpartitioning(line" not in summary._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r)[1:] for r in summary.collect()] == [(1, 0, 0)]
+
+
 def test_stalled_and_busy_hours_stand_out(spark):
     # Made-up hours: two days around 100, none at 03:00 on the third day, then 500.
     start = dt.datetime(2024, 12, 1)
