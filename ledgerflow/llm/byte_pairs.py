@@ -2,10 +2,12 @@
 
 Each task keeps a small in-memory DuckDB with the vocabulary and its merge
 table: every pair of tokens whose bytes together are a token, ranked by that
-token.  A word starts as one row per byte; the query joins neighbouring rows
-with the merge table and contracts the word's leftmost pair of the smallest
-rank, until no pair of any word is in the table.  Decoding joins ids with the
-vocabulary and concatenates their bytes in order.
+token.  A word is a row with one character for each of its tokens, at first
+its bytes; the query joins neighbouring characters with the merge table and
+contracts the word's leftmost pair of the smallest rank, until no pair of any
+word is in the table.  A very long word is a row per token instead, so that
+no merge copies all of it.  Decoding joins ids with the vocabulary and
+concatenates their bytes in order.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ UNASSIGNED = 0x378
 PART_CHARS = 1 << 19
 WORDS_KEPT = 1_000_000
 BYTES_AT_ONCE = 1 << 18
+# The character of a token is its id plus this: no surrogate, whatever the id.
+SIGN = 1 << 16
+# The query keeps a place in a word's row in eight bits.
+ROW_BYTES = 255
 IDS_AT_ONCE = 1 << 19
 # A single white space between other characters starts a new word, so a long text may be cut there.
 CUT = regex.compile(r"(?<=\S)\s(?=\S)")
@@ -44,7 +50,21 @@ URGENT = """
     CREATE TABLE urgent AS
     SELECT DISTINCT part AS made FROM (SELECT unnest([first, second]) AS part, made FROM merges) WHERE made < part
 """
-ENCODE = """
+PAIRS = f"CREATE TABLE pairs AS SELECT chr(first + {SIGN}) || chr(second + {SIGN}) AS pair, made FROM merges"
+ENCODE = f"""
+    WITH RECURSIVE words(word, signs) AS (
+        SELECT word, piece FROM pieces
+        UNION ALL
+        SELECT word, substring(signs, 1, (best & 255) - 1) || chr((best >> 8)::INTEGER + {SIGN}) || substring(signs, (best & 255) + 2)
+        FROM (
+            SELECT word, any_value(signs) AS signs, min(made::BIGINT * 256 + place) AS best
+            FROM (SELECT word, signs, unnest(range(1, length(signs))) AS place FROM words) JOIN pairs ON pair = substring(signs, place, 2)
+            GROUP BY word
+        )
+    )
+    SELECT arg_min(signs, length(signs)) AS signs FROM words GROUP BY word ORDER BY word
+"""
+ENCODE_LONG = f"""
     WITH RECURSIVE tokens(word, place, id) USING KEY (word, place) AS (
         SELECT word, n, byte.id
         FROM (SELECT word, piece, unnest(range(length(piece) // 2)) AS n FROM pieces) bytes
@@ -66,7 +86,7 @@ ENCODE = """
             )
         ) WHERE nth_in_word = 1 OR nth % 2 = 1 AND made NOT IN (SELECT made FROM urgent)
     )
-    SELECT word, list(id ORDER BY place) AS ids FROM tokens WHERE id >= 0 GROUP BY word ORDER BY word
+    SELECT string_agg(chr(id + {SIGN}), '' ORDER BY place) AS signs FROM tokens WHERE id >= 0 GROUP BY word ORDER BY word
 """
 DECODE = """
     SELECT text, unhex(string_agg(piece, '' ORDER BY place)) AS bytes FROM tokens JOIN vocabulary USING (id) GROUP BY text
@@ -111,12 +131,28 @@ class Vocabulary:
         self._table("vocabulary", {"piece": pa.array([p.hex().upper() for p in pieces]), "id": pa.array(ids)})
         self.database.execute(MERGES)
         self.database.execute(URGENT)
+        self.database.execute(PAIRS)
+        self.signs = {piece[0]: chr(i + SIGN) for piece, i in zip(pieces, ids.tolist()) if len(piece) == 1}
 
     def _table(self, name: str, columns: dict) -> None:
         self.database.register("given", pa.table(columns))
         self.database.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
         self.database.unregister("given")
 
+    def _contract(self, data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The tokens of each part of ``data``, one character for each."""
+        made = np.empty(len(starts), object)
+        long = stops - starts > ROW_BYTES
+        for rows, query, text, width in (
+            (np.flatnonzero(~long), ENCODE, data.decode("latin-1").translate(self.signs), 1),
+            (np.flatnonzero(long), ENCODE_LONG, data.hex().upper(), 2),
+        ):
+            if len(rows):
+                pieces = [text[width * a : width * b] for a, b in zip(starts[rows].tolist(), stops[rows].tolist())]
+                self._table("pieces", {"word": np.arange(len(rows), dtype=np.int32), "piece": pieces})
+                made[rows] = self.database.execute(query).fetchnumpy()["signs"]
+        return made
+
     def learn(self, words: list[str]) -> None:
         """Find the ids of words that aren't tokens themselves.
 
@@ -131,13 +167,11 @@ class Vocabulary:
             last = max(int(np.searchsorted(ends, begin + BYTES_AT_ONCE, "right")), first + 1)
             data, stops = b"".join(encoded[first:last]), ends[first:last] - begin
             cuts = np.union1d(np.flatnonzero(~self.inside[_neighbours(data)]) + 1, stops)
-            text, starts = data.hex().upper(), [0, *cuts[:-1].tolist()]
-            parts = [text[2 * a : 2 * b] for a, b in zip(starts, cuts.tolist())]
-            self._table("pieces", {"word": np.arange(len(parts), dtype=np.int32), "piece": parts})
-            found = self.database.execute(ENCODE).fetchnumpy()["ids"]
-            bounds = [0, *(np.searchsorted(cuts, stops) + 1).tolist()]
+            parts = self._contract(data, np.array([0, *cuts[:-1]]), cuts)
+            ids = np.frombuffer("".join(parts).encode("utf-32-le"), np.int32) - np.int32(SIGN)
+            bounds = np.cumsum([0, *map(len, parts)])[[0, *(np.searchsorted(cuts, stops) + 1)]].tolist()
             for word, a, b in zip(words[first:last], bounds, bounds[1:]):
-                self.known[word] = b"".join(np.asarray(ids, np.int32).tobytes() for ids in found[a:b])
+                self.known[word] = ids[a:b].tobytes()
             first = last
 
     def encode(self, texts: pa.Array) -> list[bytes]:

@@ -4,12 +4,13 @@ import base64
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import jobs
-from ledgerflow.llm.byte_pairs import PATTERN, decode_bytes, default_ranks, encode_bytes, split_words
+from ledgerflow.llm.byte_pairs import PATTERN, ROW_BYTES, decode_bytes, default_ranks, encode_bytes, split_words, vocabulary
 from ledgerflow.llm.negatives import MultiIndex, hard_negatives
 from ledgerflow.llm.whitening import leading_components, whiten
 
@@ -115,6 +116,16 @@ def test_byte_ids_match_the_library(spark, workdir):
     assert encode_bytes(docs.where("false")).count() == 0
 
 
+def test_words_of_any_length_have_the_ids_of_the_library():
+    with open(default_ranks(), "rb") as lines:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    # Lengths on both sides of the longest word that is kept in one row.
+    texts = [(part * ROW_BYTES)[:n] for part in ("a", "ab", "eé", "the", "=-") for n in (2, ROW_BYTES - 1, ROW_BYTES, ROW_BYTES + 1, 2 * ROW_BYTES)]
+    for text, ids in zip(texts, vocabulary(default_ranks()).encode(pa.array(texts))):
+        assert np.frombuffer(ids, np.int32).tolist() == library.encode_ordinary(text)
+
+
 def test_words_are_the_whole_text():
     text = "".join(chr(c) + " "[: c % 3 == 0] for c in range(32, 0x3000))
     assert "".join(split_words(text)) == text
