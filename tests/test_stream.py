@@ -142,6 +142,15 @@ def test_plain_numbers_need_no_pattern_search(spark):
     assert plan.index("CASE WHEN Contains") < plan.index("regexp_extract")
 
 
+def test_whole_lines_are_not_searched_for_white_space(spark):
+    full = _event(1, merchant_id="M1")
+    # Made-up lines: white space only, an empty key, a missing key whose name occurs as a value.
+    values = ["", " \t\n", "\u00a0\u2003", None, json.dumps(full | {"branch": None}), json.dumps({k: v for k, v in full.items() if k != "branch"} | {"x": "branch"}), " x "]
+    lines = D.classify_lines(_lines(spark, values))
+    assert [r["reason"] for r in lines.orderBy("file_path").collect()] == ["empty", "empty", "empty", "empty", None, "missing_key", "malformed"]
+    assert "regexp_replace" not in lines._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_only_whole_json_objects_count(spark):
     # Made-up lines: one object, trailing text, two objects, a broken one.
     lines = spark.createDataFrame([('{"a":1}',), ('{"a":1} x',), ('{"a":1},{"a":2}',), ('{"a":',)], "value string")
